@@ -30,15 +30,15 @@ def _norm(v):
     return (2, str(v))
 
 
-def _close(a, b, tol):
+def _close(a, b, tol, abs_tol=None):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol if abs_tol is None else abs_tol)
     return str(a) == str(b)
 
 
-def rows_equal(spark_rows, duck_rows, tol=1e-6, ordered=False):
+def rows_equal(spark_rows, duck_rows, tol=1e-6, ordered=False, abs_tol=None):
     left = [tuple(r) for r in spark_rows]
     right = [tuple(r) for r in duck_rows]
     if not ordered:
@@ -49,7 +49,7 @@ def rows_equal(spark_rows, duck_rows, tol=1e-6, ordered=False):
     bad = 0
     first = None
     for a, b in zip(left, right):
-        if len(a) != len(b) or not all(_close(x, y, tol) for x, y in zip(a, b)):
+        if len(a) != len(b) or not all(_close(x, y, tol, abs_tol) for x, y in zip(a, b)):
             bad += 1
             first = first or (a, b)
     if bad:
@@ -57,10 +57,10 @@ def rows_equal(spark_rows, duck_rows, tol=1e-6, ordered=False):
     return True, ""
 
 
-def assert_matches_sql(df, sql: str, data_dir: str, tol=1e-6, ordered=False):
+def assert_matches_sql(df, sql: str, data_dir: str, tol=1e-6, ordered=False, abs_tol=None):
     con = duck(data_dir)
     expected = con.execute(sql).fetchall()
     names = [d[0] for d in con.description]
     assert [c.lower() for c in df.columns] == [n.lower() for n in names], (df.columns, names)
-    ok, msg = rows_equal(df.collect(), expected, tol=tol, ordered=ordered)
+    ok, msg = rows_equal(df.collect(), expected, tol=tol, ordered=ordered, abs_tol=abs_tol)
     assert ok, msg
