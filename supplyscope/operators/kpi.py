@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import clip, count_if, pct
+from ..session import checkpoint_dir
 from .aggregates import supplier_month, supplier_performance
 
 # Weights of the composite risk index and of the procurement health score.
@@ -24,6 +25,13 @@ AXIS_LABELS = ("Reliability Risk (Late Delivery)", "Quality Risk (High Defect)",
                "Trajectory Risk (Deteriorating Trend)", "Price Volatility Risk")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from the
+    written copy (cuts the lineage; survives the loss of an executor)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a one-row aggregate for broadcast (its size is one row by construction)."""
     return F.broadcast(df)
@@ -86,6 +94,9 @@ def supplier_scores(suppliers: DataFrame, orders: DataFrame, delivered: DataFram
               .withColumn("price_volatility_cv",
                           F.round(F.coalesce("price_volatility_cv", "_mc", F.lit(0.0)), 4))
               .drop("_ms", "_mc"))
+    # One row per supplier, read by several aggregates below: materialise it once
+    # in the shared checkpoint folder instead of recomputing the order joins.
+    scored = materialise(scored)
     bounds = bounds or {}
     scored = min_max_scale(scored, "price_volatility_cv", *bounds.get("price_vol", (None, None)),
                            out="_s_cv")
@@ -107,12 +118,12 @@ def supplier_scores(suppliers: DataFrame, orders: DataFrame, delivered: DataFram
     top = F.greatest(a_late, a_quality, a_trend, a_vol)
     axis = (F.when(a_late == top, AXIS_LABELS[0]).when(a_quality == top, AXIS_LABELS[1])
             .when(a_trend == top, AXIS_LABELS[2]).otherwise(AXIS_LABELS[3]))
-    return (scored.crossJoin(one_row(cuts))
-            .withColumn("risk_tier", F.when(ci >= F.col("_q70"), "High Risk")
-                        .when(ci >= F.col("_q25"), "Medium Risk").otherwise("Low Risk"))
-            .withColumn("trajectory_direction", trajectory("delay_trend_slope"))
-            .withColumn("primary_risk_axis", axis)
-            .drop("_q70", "_q25"))
+    return materialise(scored.crossJoin(one_row(cuts))
+                       .withColumn("risk_tier", F.when(ci >= F.col("_q70"), "High Risk")
+                                   .when(ci >= F.col("_q25"), "Medium Risk").otherwise("Low Risk"))
+                       .withColumn("trajectory_direction", trajectory("delay_trend_slope"))
+                       .withColumn("primary_risk_axis", axis)
+                       .drop("_q70", "_q25"))
 
 
 SCORECARD_COLUMNS = ["supplier_id", "total_orders", "on_time_pct", "defect_rate_pct",
