@@ -42,13 +42,17 @@ def with_folds(b: DataFrame, n_splits: int = 5) -> DataFrame:
 
 
 def oof_encode(bf: DataFrame, key: str, target: str = "is_late", smoothing: float = 10.0,
-               out: str | None = None, global_mean: DataFrame | None = None) -> DataFrame:
+               out: str | None = None, global_mean: DataFrame | None = None,
+               source: DataFrame | None = None) -> DataFrame:
     """Out-of-fold smoothed target mean of ``key`` for every row of ``bf`` (rows
-    carrying ``split`` and ``fold``). ``global_mean`` is a one-row frame with
-    column ``g``; it defaults to the mean over all rows of ``bf``."""
+    carrying ``split`` and ``fold``). Statistics come from ``source`` (default
+    ``bf``), so several encodings can be chained onto one materialised table
+    without repeating its plan. ``global_mean`` is a one-row frame with column
+    ``g``; it defaults to the mean over all rows of the source."""
     out = out or f"{key}_te"
-    g = global_mean if global_mean is not None else bf.agg(F.avg(target).alias("g"))
-    train = bf.where(F.col("split") == "train")
+    src = source if source is not None else bf
+    g = global_mean if global_mean is not None else src.agg(F.avg(target).alias("g"))
+    train = src.where(F.col("split") == "train")
     per_fold = train.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("_fc"), F.sum(target).alias("_fs"))
     per_key = train.groupBy(key).agg(F.count(F.lit(1)).alias("_kc"), F.sum(target).alias("_ks"))
     j = (bf.join(per_key, key, "left").join(per_fold, [key, "fold"], "left")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id << 33 | row index
 
 
@@ -26,8 +28,14 @@ def global_position(df: DataFrame, order_cols: list, pos_col: str = "_pos",
     to and including the row, in the same order.
     """
     sums = sums or {}
+    # The sorted rows and their ids are written once (checkpoint in the shared
+    # folder) so that the partition counts and the rows they are joined back to
+    # come from the same sort, even if range bounds would be sampled differently
+    # on a recomputation.
+    checkpoint_dir(df.sparkSession)
     ordered = (df.orderBy(*order_cols)
                .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True)
                .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
                .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     part_aggs = [F.count(F.lit(1)).alias("_pn")] + [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import encoding as enc
 from ..operators import evaluation as ev
 from ..operators import features as ft
+from ..operators.kpi import materialise
 from ..operators.ordered import dense_rank_within
 from ..operators.views import order_delivery
 from ..sources.tables import load
@@ -111,12 +112,14 @@ def feature_matrix_of(t, train_to: int = 2024, test_year: int = 2025) -> DataFra
     """The 33-column feature matrix with po_id, quantity key, split and label."""
     b = enc.with_encoding_keys(base_of(t, train_to, test_year))
     hist = ft.supplier_history(b)
-    bf = enc.with_folds(hist)
-    g = bf.agg(F.avg("is_late").alias("g"))
+    # Written once: five encodings and the label codes all read this table.
+    base = materialise(enc.with_folds(hist))
+    g = F.broadcast(materialise(base.agg(F.avg("is_late").alias("g"))))
+    bf = base
     for key, out in (("supplier_id", "supplier_id_te"), ("product_id", "product_id_te"),
                      ("sup_category_key", "sup_category_te"), ("sup_month_key", "sup_month_te"),
                      ("ship_region_key", "ship_region_te")):
-        bf = enc.oof_encode(bf, key, out=out, global_mean=g)
+        bf = enc.oof_encode(bf, key, out=out, global_mean=g, source=base)
     m = bf.withColumn("order_quarter", F.quarter("order_date")) \
         .withColumn("order_day_of_week", F.weekday("order_date")) \
         .withColumn("is_peak_season", F.when(F.col("order_month").isin(10, 11, 12, 1), 1).otherwise(0)) \
@@ -128,7 +131,8 @@ def feature_matrix_of(t, train_to: int = 2024, test_year: int = 2025) -> DataFra
         .withColumn("supplier_health_index", F.col("sup_rolling_ontime") * (1.0 - F.col("sup_rolling_defect")))
     for c in CATEGORICAL:
         m = m.withColumn(f"_{c}_v", F.coalesce(F.col(c), F.lit("None")))
-        coded = dense_rank_within(m.select(f"_{c}_v").distinct().withColumn("_one", F.lit(1)), ["_one"],
+        values = base.select(F.coalesce(F.col(c), F.lit("None")).alias(f"_{c}_v")).distinct()
+        coded = dense_rank_within(values.withColumn("_one", F.lit(1)), ["_one"],
                                   [(f"_{c}_v", False)], f"{c}_code")
         m = m.join(F.broadcast(coded.select(f"_{c}_v", (F.col(f"{c}_code") - 1).alias(f"{c}_code"))),
                    f"_{c}_v").drop(f"_{c}_v")
