@@ -113,20 +113,20 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """(a, b): links between distinct fingerprints, enough to connect all within the radius."""
     shards = shard_count(prints.sparkSession)
     masks = variant_masks(radius)
+    each = sum(len(flips) for _, flips in masks)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
-            for kept, flips in masks:
-                for part in np.array_split(own, len(own) * len(flips) // 2_000_000 + 1):
-                    key = ((part & kept)[:, None] ^ flips[None, :]).ravel()
-                    value = np.repeat(part, len(flips))
-                    shard = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
-                    order = np.argsort(shard, kind="stable")
-                    at, start = np.unique(shard[order], return_index=True)
-                    pieces = np.split(order, start[1:])
-                    yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array([key[p].tobytes() for p in pieces], pa.binary()),
-                                                      pa.array([value[p].tobytes() for p in pieces], pa.binary())], names=["shard", "keys", "prints"])
+            for part in np.array_split(own, len(own) * each // 4_000_000 + 1):
+                key = np.concatenate([((part & kept)[:, None] ^ flips[None, :]).ravel() for kept, flips in masks])
+                value = np.concatenate([np.repeat(part, len(flips)) for _, flips in masks])
+                shard = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
+                order = np.argsort(shard, kind="stable")
+                at, start = np.unique(shard[order], return_index=True)
+                pieces = np.split(order, start[1:])
+                yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array([key[p].tobytes() for p in pieces], pa.binary()),
+                                                  pa.array([value[p].tobytes() for p in pieces], pa.binary())], names=["shard", "keys", "prints"])
 
     def verify(table: pa.Table) -> pa.Table:
         key, value = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.uint64) for c in ("keys", "prints"))
@@ -144,7 +144,8 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)[a != b], axis=0)
         return pa.table({"a": pa.array(np.ascontiguousarray(pairs[:, 0]).view(np.int64)), "b": pa.array(np.ascontiguousarray(pairs[:, 1]).view(np.int64))})
 
-    return prints.mapInArrow(emit, "shard int, keys binary, prints binary").groupBy("shard").applyInArrow(verify, "a long, b long")
+    spread = prints.repartition(shards // 2)  # few bytes, but many variants each: adaptive execution would leave them to a few tasks
+    return spread.mapInArrow(emit, "shard int, keys binary, prints binary").groupBy("shard").applyInArrow(verify, "a long, b long")
 
 
 def simhash_components(documents: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
