@@ -121,7 +121,10 @@ def top_k(results: DataFrame, k: int, higher_first: bool = True) -> DataFrame:
 def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score) over integer vectors (vec_id, vector); both
     tables hold whole numbers that double precision represents exactly."""
-    turn = np.linalg.svd(second_moments(vectors))[0]
+    moments = second_moments(vectors)
+    if not len(moments):
+        return vectors.selectExpr("vec_id query_id", "0 rank", "vec_id", "0L score").limit(0)
+    turn = np.linalg.svd(moments)[0]
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     total = max(1, vectors.count())
     blocks = -(-total // BLOCK)
