@@ -11,10 +11,10 @@ a third of all orders. Work is split by (supplier, order day):
    three years), however many orders the supplier has;
 3. the carried values are joined back on (supplier_id, order_date).
 
-The exponentially weighted mean e <- (1-a)e + a*x is linear, so a block of
-values acts on the carried state as e -> (1-a)^n e + L. Values more than
-``EWM_HORIZON`` values back weigh at most (1-a)^EWM_HORIZON, about 1e-35 for
-a = 2/11, which is far below double precision; they are left out of the frames.
+The exponentially weighted mean e <- (1-a)e + a*x counts a supplier's non-null
+values, however many nulls lie between them. Its values are cut into blocks of
+``EWM_BLOCK``; inside a block it is a running sum of x * (1-a)^-i, and the state at
+the end of a block is carried into the next one.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .kpi import materialise
+
 EWM_ALPHA = 2.0 / 11.0
-EWM_HORIZON = 400
+EWM_BLOCK = 500
 
 # Total order of B rows: date, then po_id, quantity and order cost, then the
 # remaining columns so that distinct rows never tie.
@@ -61,25 +63,13 @@ def supplier_history(b: DataFrame) -> DataFrame:
         x = F.col(src).cast("double")
         rows = (rows.withColumn(f"_ds_{tag}", F.sum(x).over(before))
                 .withColumn(f"_dc_{tag}", F.count(x).over(before)))
-    for src in ("on_time", "delay_days"):
-        tag = HISTORY_VALUES[src]
-        x = F.col(src).cast("double")
-        rows = (rows.withColumn(f"_m_{tag}", F.count(x).over(before))
-                .withColumn(f"_loc_{tag}", _fold_ewm_expr(F.collect_list(x).over(
-                    day_w.rowsBetween(-EWM_HORIZON, -1))))
-                .withColumn(f"_locin_{tag}", _fold_ewm_expr(F.collect_list(x).over(
-                    day_w.rowsBetween(-EWM_HORIZON + 1, Window.currentRow))))
-                .withColumn(f"_first_{tag}", F.first(x, ignorenulls=True).over(upto)))
+    rows = materialise(rows)  # the day summary and the final join both read it
 
     # One row per supplier-day.
     day_aggs = [F.count(F.lit(1)).alias("_n_rows")]
     for src, tag in HISTORY_VALUES.items():
         x = F.col(src).cast("double")
         day_aggs += [F.sum(x).alias(f"_bs_{tag}"), F.count(x).alias(f"_bc_{tag}")]
-    for src in ("on_time", "delay_days"):
-        tag = HISTORY_VALUES[src]
-        day_aggs += [F.max_by(f"_locin_{tag}", "_rn").alias(f"_L_{tag}"),
-                     F.max_by(f"_first_{tag}", "_rn").alias(f"_bf_{tag}")]
     days = rows.groupBy("supplier_id", "order_date").agg(*day_aggs).withColumn(
         "_day", F.datediff("order_date", F.lit("1970-01-01")))
 
@@ -91,27 +81,8 @@ def supplier_history(b: DataFrame) -> DataFrame:
                    .withColumn(f"_pc_{tag}", F.coalesce(F.sum(f"_bc_{tag}").over(prior_days), F.lit(0))))
     carried = carried.withColumn(
         "_conc30", F.sum("_n_rows").over(sup_w.rangeBetween(-30, 0)))
-    a1 = 1.0 - EWM_ALPHA
-    for tag in ("ontime", "delay"):
-        # S = values through the previous day; state before today:
-        # (1-a)^S * x_init + sum_j L_j (1-a)^(S - S_j) over earlier days j.
-        carried = carried.withColumn(f"_S_{tag}", F.col(f"_pc_{tag}"))
-        carried = carried.withColumn(f"_cum_{tag}", F.sum(f"_bc_{tag}").over(
-            sup_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        carried = carried.withColumn(f"_init_{tag}", F.first(f"_bf_{tag}", ignorenulls=True).over(
-            sup_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        hist = F.collect_list(F.struct(F.col(f"_L_{tag}").alias("l"), F.col(f"_cum_{tag}").alias("s"))).over(
-            sup_w.rowsBetween(-EWM_HORIZON, -1))
-        carried = carried.withColumn(f"_hist_{tag}", hist)
-        s_prev = F.col(f"_S_{tag}").cast("double")
-        carry = (F.pow(F.lit(a1), s_prev) * F.col(f"_init_{tag}")
-                 + F.aggregate(F.col(f"_hist_{tag}"), F.lit(0.0),
-                               lambda acc, h: acc + F.coalesce(h["l"], F.lit(0.0))
-                               * F.pow(F.lit(a1), s_prev - h["s"].cast("double"))))
-        carried = carried.withColumn(f"_E_{tag}", carry).drop(f"_hist_{tag}")
     keep = ["supplier_id", "order_date", "_conc30"] + [
-        f"_ps_{t}" for t in HISTORY_VALUES.values()] + [f"_pc_{t}" for t in HISTORY_VALUES.values()] + [
-        "_E_ontime", "_E_delay", "_S_ontime", "_S_delay"]
+        f"_ps_{t}" for t in HISTORY_VALUES.values()] + [f"_pc_{t}" for t in HISTORY_VALUES.values()]
     joined = rows.join(carried.select(*keep), ["supplier_id", "order_date"])
 
     means = b.agg(*[F.avg(F.col(src).cast("double")).alias(f"_g_{tag}") for src, tag in HISTORY_VALUES.items()])
@@ -122,19 +93,30 @@ def supplier_history(b: DataFrame) -> DataFrame:
         s = F.col(f"_ps_{tag}") + F.coalesce(F.col(f"_ds_{tag}"), F.lit(0.0))
         c = F.col(f"_pc_{tag}") + F.coalesce(F.col(f"_dc_{tag}"), F.lit(0))
         out = out.withColumn(name, F.when(c > 0, s / c).otherwise(F.col(f"_g_{tag}")))
-    for tag, name in (("ontime", "sup_ewm_ontime"), ("delay", "sup_ewm_delay")):
-        m = F.col(f"_m_{tag}").cast("double")
-        e = F.pow(F.lit(a1), m) * F.col(f"_E_{tag}") + F.coalesce(F.col(f"_loc_{tag}"), F.lit(0.0))
-        out = out.withColumn(name, F.when((F.col(f"_S_{tag}") + F.col(f"_m_{tag}")) > 0, e)
-                             .otherwise(F.col(f"_g_{tag}")))
+    for src, name in (("on_time", "sup_ewm_ontime"), ("delay_days", "sup_ewm_delay")):
+        tag = HISTORY_VALUES[src]
+        out = exponential_mean(materialise(out), src, F.col(f"_pc_{tag}") + F.col(f"_dc_{tag}"), F.col(f"_g_{tag}"), name)
     out = (out.withColumn("order_qty_vs_sup_mean", F.round(F.col("quantity") / (F.col("sup_expanding_qty") + 1.0), 3))
            .withColumn("sup_concurrent_po_30d", F.col("_conc30").cast("bigint")))
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
-def _fold_ewm_expr(values: F.Column) -> F.Column:
-    a = EWM_ALPHA
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc * (1.0 - a) + F.lit(a) * v)
+def exponential_mean(rows: DataFrame, value: str, prior: F.Column, unknown: F.Column, out: str) -> DataFrame:
+    """Add the supplier's weighted mean of ``value`` before each row; ``prior`` is the
+    number of its earlier non-null values, and ``unknown`` stands in where that is 0."""
+    keep = 1.0 - EWM_ALPHA
+    x, k, i = F.col(value).cast("double"), F.col("_k"), F.col("_i")
+    rows = (rows.withColumn("_k", prior).withColumn("_i", k % EWM_BLOCK).withColumn("_block", F.floor(k / EWM_BLOCK))
+            .withColumn("_term", F.when(k == 0, x).otherwise(EWM_ALPHA * x) * F.pow(F.lit(1 / keep), i)))
+    ends = rows.groupBy("supplier_id", "_block").agg((F.sum("_term") * keep ** (EWM_BLOCK - 1)).alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy("supplier_id").orderBy("_block"))
+    starts = ends.select("supplier_id", (F.col("_block") + 1).alias("_block"),  # what lies further back is below double precision
+                         (F.col("_end") + keep ** EWM_BLOCK * F.coalesce(before, F.lit(0.0))).alias("_start"))
+    inside = Window.partitionBy("supplier_id", "_block").orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_sum", F.sum("_term").over(inside)).join(starts, ["supplier_id", "_block"], "left")
+    mean = (F.coalesce("_start", F.lit(0.0)) * F.pow(F.lit(keep), i)
+            + F.coalesce("_sum", F.lit(0.0)) * F.pow(F.lit(keep), i - 1))
+    return rows.withColumn(out, F.when(k > 0, mean).otherwise(unknown)).drop("_k", "_i", "_block", "_term", "_sum", "_start")
 
 
 def rolling_reliability(od: DataFrame, days: int = 60) -> DataFrame:

@@ -108,6 +108,14 @@ FROM od a LEFT JOIN od b ON a.supplier_id = b.supplier_id
 GROUP BY a.rid, a.po_id, a.quantity, a.supplier_id"""
 
 
+def with_label_code(rows: DataFrame, base: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_code``: the alphabetical place of the value among those of ``base``, null if it isn't there."""
+    value = F.coalesce(F.col(column), F.lit("None"))
+    values = base.select(value.alias("_v")).distinct().withColumn("_one", F.lit(1))
+    coded = dense_rank_within(values, ["_one"], [("_v", False)], "_rank").select("_v", (F.col("_rank") - 1).alias(f"{column}_code"))
+    return rows.join(F.broadcast(coded), value == F.col("_v"), "left").drop("_v")  # one row for each value of a small vocabulary
+
+
 def feature_matrix_of(t, train_to: int = 2024, test_year: int = 2025) -> DataFrame:
     """The 33-column feature matrix with po_id, quantity key, split and label."""
     b = enc.with_encoding_keys(base_of(t, train_to, test_year))
@@ -130,12 +138,7 @@ def feature_matrix_of(t, train_to: int = 2024, test_year: int = 2025) -> DataFra
         .withColumn("logistics_stress_index", F.col("lead_time_days_base") / (F.col("sup_rolling_delay") + 1.0)) \
         .withColumn("supplier_health_index", F.col("sup_rolling_ontime") * (1.0 - F.col("sup_rolling_defect")))
     for c in CATEGORICAL:
-        m = m.withColumn(f"_{c}_v", F.coalesce(F.col(c), F.lit("None")))
-        values = base.select(F.coalesce(F.col(c), F.lit("None")).alias(f"_{c}_v")).distinct()
-        coded = dense_rank_within(values.withColumn("_one", F.lit(1)), ["_one"],
-                                  [(f"_{c}_v", False)], f"{c}_code")
-        m = m.join(F.broadcast(coded.select(f"_{c}_v", (F.col(f"{c}_code") - 1).alias(f"{c}_code"))),
-                   f"_{c}_v").drop(f"_{c}_v")
+        m = with_label_code(m, base, c)
     cols = ["po_id", "order_date", "supplier_id", "split"] + FEATURES + ["is_late", "delay_days"]
     return m.select(*[F.col(c).cast("double") if c in FEATURES else F.col(c) for c in cols])
 

@@ -2,7 +2,10 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from supplyscope.operators import evaluation as ev
+from supplyscope.operators import features
 from supplyscope.plans import features_jobs as fj
 
 from . import brute
@@ -40,6 +43,21 @@ def test_supplier_history_matches_brute_force(spark, odd_dir):
     assert checked > 0.9 * len(expected)
 
 
+def test_weighted_mean_outlasts_nulls_and_blocks(spark):
+    values = [0.0] + [10.0] * 59 + [None] * 600 + [float(i % 7) for i in range(1200)]
+    rows, seen, mean, expected = [], 0, None, []
+    for n, x in enumerate(values):
+        rows.append(("S", n, seen, x))
+        expected.append(-1.0 if mean is None else mean)
+        if x is not None:
+            mean = x if mean is None else mean * 9 / 11 + x * 2 / 11
+            seen += 1
+    df = spark.createDataFrame(rows, "supplier_id string, n int, prior long, x double")
+    got = features.exponential_mean(df, "x", F.col("prior"), F.lit(-1.0), "e").orderBy("n").collect()
+    assert abs(got[519].e - 10) < 1e-3
+    assert all(_close(r.e, e, 1e-9) for r, e in zip(got, expected))
+
+
 def test_oof_encoding_matches_brute_force(spark, sf0001):
     df = brute.base_frame(sf0001)
     expected = brute.oof(df, "supplier_id")
