@@ -221,13 +221,15 @@ ROW_MANIFEST_SQL = " UNION ALL ".join(
 
 def order_incremental_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the feed rows whose po_id is not stored yet to the stored orders and
-    return them (new = returned rows; skipped = feed rows minus new)."""
+    return them; the numbers of new and skipped rows are written to ``append_report``."""
     t = load(spark, data_dir)
     store_dir = store_dir or work_dir(spark, "orders_store")
     orders_path = store.stored_path(store_dir, "purchase_orders")
     if not store.exists(spark, orders_path):
         t.purchase_orders.write.parquet(orders_path)
-    appended = append_feed(spark, orders_path, t.po_feed, os.path.join(store_dir, "appended", store.run_stamp()))
+    run = store.run_stamp()
+    appended = append_feed(spark, orders_path, t.po_feed, os.path.join(store_dir, "appended", run))
+    append_report(t.po_feed.count(), appended, spark).write.json(os.path.join(store_dir, "append_report", run))
     return appended.select("po_id", "po_number", "order_date", "product_id", "supplier_id", "quantity",
                            "unit_price", "order_cost")
 
@@ -244,6 +246,7 @@ def append_feed(spark: SparkSession, orders_path: str, feed: DataFrame, staging:
 
 
 def append_report(batch_rows: int, appended: DataFrame, spark: SparkSession) -> DataFrame:
+    """One row: how many rows of a batch were new, and how many were skipped."""
     new = appended.count()
     return spark.createDataFrame([(new, batch_rows - new)], "new bigint, skipped bigint")
 

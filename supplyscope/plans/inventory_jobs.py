@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import inventory as inv
 from ..operators.views import inventory_view, view_of
 from ..session import checkpoint_dir
+from .ingest import work_dir
 from ..sources.tables import load
 from .core import VIEW_CTE
 
@@ -66,12 +67,13 @@ FROM c2"""
 def reorder_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recommended reorder quantity and cost for every understocked product.
 
-    With ``out_dir`` the plan is also written there as CSV with a header.
+    The plan is written to ``out_dir`` (a fresh folder by default) as CSV with a
+    header; the rows returned are those written.
     """
     plan = inv.reorder_plan(ia_of(load(spark, data_dir)))
-    if out_dir:
-        plan.write.mode("overwrite").option("header", True).csv(out_dir)
-    return plan
+    out_dir = out_dir or work_dir(spark, "reorder_plan")
+    plan.write.mode("errorifexists").option("header", True).csv(out_dir)
+    return spark.read.schema(plan.schema).option("header", True).csv(out_dir)
 
 
 REORDER_PLAN_SQL = IA_CTE + """,
@@ -138,7 +140,10 @@ def static_stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead / understocked / healthy counts against the stored reorder level."""
     t = load(spark, data_dir)
     rows = t.inventory.join(t.products.select("product_id", "product_name"), "product_id")
-    rows = inv.restrict_to_names(rows, view_of(t))
+    names = view_of(t).select("product_name").distinct()
+    empty = names.agg((F.count(F.lit(1)) == 0).alias("_empty"))
+    listed = rows.join(names.withColumn("_listed", F.lit(True)), "product_name", "left").crossJoin(F.broadcast(empty))
+    rows = listed.where("_listed or _empty")
     return (rows.select(inv.static_status(with_overstock=False).alias("stock_status"))
             .groupBy("stock_status").agg(F.count(F.lit(1)).alias("n")))
 
@@ -146,7 +151,7 @@ def static_stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 STATIC_STOCK_OVERVIEW_SQL = VIEW_CTE + """,
 r AS (SELECT i.*, p.product_name FROM inventory i JOIN products p ON i.product_id = p.product_id),
 hit AS (SELECT * FROM r WHERE product_name IN (SELECT product_name FROM v)),
-rr AS (SELECT * FROM hit UNION ALL SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM hit))
+rr AS (SELECT * FROM hit UNION ALL SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM v))
 SELECT CASE WHEN avg_monthly_demand = 0 THEN 'Dead Stock' WHEN current_stock < reorder_level THEN 'Understocked'
             ELSE 'Healthy' END AS stock_status, count(*) AS n
 FROM rr GROUP BY 1"""

@@ -62,7 +62,7 @@ def write_manifest(counts: DataFrame, path: str) -> None:
 def append_new_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Batch rows whose key matches no stored key (exact match); rows inside the
     batch are not de-duplicated against each other."""
-    return batch.join(stored.select(key).distinct(), key, "left_anti")
+    return batch.join(stored.select(key), key, "left_anti")
 
 
 def export_versioned(df: DataFrame, export_root: str, name: str) -> tuple[str, DataFrame]:
