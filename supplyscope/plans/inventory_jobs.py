@@ -72,8 +72,9 @@ def reorder_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     plan = inv.reorder_plan(ia_of(load(spark, data_dir)))
     out_dir = out_dir or work_dir(spark, "reorder_plan")
-    plan.write.mode("errorifexists").option("header", True).csv(out_dir)
-    return spark.read.schema(plan.schema).option("header", True).csv(out_dir)
+    as_is = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    plan.write.mode("errorifexists").options(**as_is).csv(out_dir)
+    return spark.read.schema(plan.schema).options(**as_is).csv(out_dir)
 
 
 REORDER_PLAN_SQL = IA_CTE + """,
