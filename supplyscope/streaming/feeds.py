@@ -1,44 +1,54 @@
 """Incremental jobs over arriving files, built on Structured Streaming.
 
 Each stream reads new files with a declared schema, bounded per trigger
-(``maxFilesPerTrigger``), and handles every micro-batch in ``foreachBatch``:
-the micro-batch keys are checked against the keys stored so far and the new
-rows are written to a folder named by the batch id. Re-running a batch after a
-failure overwrites only its own folder and ignores it when checking keys, and
-the checkpoint location records which files are done, so a stop and restart
-neither loses nor doubles rows.
+(``maxFilesPerTrigger``), and handles every micro-batch in ``foreachBatch``: it
+writes to folders named by the micro-batch's number. Re-running a micro-batch
+after a failure overwrites only its own folders and ignores them when it looks
+for known keys, and the checkpoint location records which files are done, so a
+stop and restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.store import exists
 from ..sources.tables import SCHEMAS
 
+ORDER_FIELDS = SCHEMAS["purchase_orders"].fieldNames()
 
-def _written(spark: SparkSession, folder: str, schema: str, below_epoch: int) -> DataFrame:
-    """Rows written by earlier micro-batches (epoch folders below ``below_epoch``)."""
-    if not exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", epoch bigint").parquet(folder).where(F.col("epoch") < below_epoch) \
-        .drop("epoch")
 
+def _folder(base: str, epoch: int) -> str:
+    return os.path.join(base, f"epoch={epoch}")
 
-def _known_keys(spark, batch_keys: DataFrame, sources: list) -> DataFrame:
-    """Keys of the micro-batch already present in any of ``sources``.
 
-    The micro-batch keys are bounded by the trigger size and broadcast; the
-    stored tables are only scanned and filtered, never shuffled.
+def _with_epoch(like: DataFrame) -> T.StructType:
+    return T.StructType([*like.schema.fields, T.StructField("epoch", T.LongType())])
+
+
+def _written(spark: SparkSession, base: str, like: DataFrame, below: int | None = None) -> DataFrame:
+    """Rows that micro-batches have written, or only those before number ``below``."""
+    if not exists(spark, base):
+        return spark.createDataFrame([], like.schema)
+    rows = spark.read.schema(_with_epoch(like)).parquet(base)
+    return (rows if below is None else rows.where(F.col("epoch") < below)).drop("epoch")
+
+
+def _unseen(rows: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Rows whose po_id is in none of the stored tables.
+
+    Only the stored keys are read. The micro-batch is the small side, so each
+    stored table is first reduced to the keys that the micro-batch asks for.
     """
-    hits = None
-    for src in sources:
-        h = src.select("po_id").join(F.broadcast(batch_keys), "po_id", "left_semi")
-        hits = h if hits is None else hits.unionByName(h)
-    return hits.distinct()
+    for table in stored:
+        known = table.select("po_id").join(rows.select("po_id"), "po_id", "left_semi")
+        rows = rows.join(known, "po_id", "left_anti")
+    return rows
 
 
 def earliest_per_po(batch: DataFrame, tie_cols=("batch_id",)) -> DataFrame:
@@ -51,49 +61,55 @@ def earliest_per_po(batch: DataFrame, tie_cols=("batch_id",)) -> DataFrame:
 def run_order_feed(spark: SparkSession, feed_path: str, stored_orders: DataFrame, out_dir: str,
                    checkpoint: str, files_per_trigger: int = 1, stop_after: int | None = None) -> DataFrame:
     """Append feed rows whose po_id is in no stored order and no earlier appended
-    row; inside one micro-batch only the earliest row per po_id. Returns the
-    appended rows so far (po_id, batch_id, received_at)."""
+    row; inside one micro-batch only the earliest row per po_id.
+
+    The appended orders, whole, lie under ``out_dir/appended``: ``orders_with_feed``
+    reads them together with the stored ones. Returns the appended rows so far.
+    """
     appended_dir = os.path.join(out_dir, "appended")
-    schema = "po_id string, batch_id bigint, received_at timestamp"
+    feed = spark.createDataFrame([], SCHEMAS["po_feed"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        first = earliest_per_po(batch.select("po_id", "batch_id", "received_at"),
-                                ("batch_id",))
-        keys = first.select("po_id").distinct()
-        earlier = _written(spark, appended_dir, schema, epoch)
-        known = _known_keys(spark, keys, [stored_orders, earlier])
-        new = first.join(known, "po_id", "left_anti")
-        new.write.mode("overwrite").parquet(os.path.join(appended_dir, f"epoch={epoch}"))
+        new = _unseen(earliest_per_po(batch), stored_orders, _written(spark, appended_dir, feed, epoch))
+        new.write.mode("overwrite").parquet(_folder(appended_dir, epoch))
 
     _run(spark, feed_path, SCHEMAS["po_feed"], handle, checkpoint, files_per_trigger, stop_after)
-    return spark.read.schema(schema + ", epoch bigint").parquet(appended_dir).drop("epoch") \
-        if exists(spark, appended_dir) else spark.createDataFrame([], schema)
+    return _written(spark, appended_dir, feed)
+
+
+def orders_with_feed(stored_orders: DataFrame, out_dir: str) -> DataFrame:
+    """The stored orders and those that the feed has appended to them."""
+    spark = stored_orders.sparkSession
+    appended = _written(spark, os.path.join(out_dir, "appended"), spark.createDataFrame([], SCHEMAS["po_feed"]))
+    return stored_orders.select(*ORDER_FIELDS).unionByName(appended.select(*ORDER_FIELDS))
 
 
 def run_feed_spend(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
                    files_per_trigger: int = 1, stop_after: int | None = None) -> DataFrame:
     """Running spend and order count per (supplier_id, order month) over new po_ids of
     the feed: each po_id counts once with its earliest row (then lowest batch_id,
-    then lowest order cost). Each micro-batch writes its counted rows; the totals
-    are the sum over all written batches."""
-    counted_dir = os.path.join(out_dir, "counted")
-    schema = "po_id string, supplier_id string, order_month string, order_cost double"
+    then lowest order cost). Each micro-batch adds its orders to the totals of the
+    one before and writes the new totals."""
+    counted_dir, totals_dir = os.path.join(out_dir, "counted"), os.path.join(out_dir, "totals")
+    keys = spark.createDataFrame([], "po_id string")
+    totals = spark.createDataFrame([], "supplier_id string, order_month string, orders bigint, spend double")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        first = earliest_per_po(batch, ("batch_id", "order_cost"))
-        rows = first.select("po_id", "supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"),
-                            "order_cost")
-        earlier = _written(spark, counted_dir, schema, epoch)
-        known = _known_keys(spark, rows.select("po_id").distinct(), [earlier])
-        rows.join(known, "po_id", "left_anti").write.mode("overwrite").parquet(
-            os.path.join(counted_dir, f"epoch={epoch}"))
+        new = _unseen(earliest_per_po(batch, ("batch_id", "order_cost")), _written(spark, counted_dir, keys, epoch))
+        new.select("po_id", "supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"), "order_cost") \
+            .write.mode("overwrite").parquet(_folder(counted_dir, epoch))
+        added = spark.read.parquet(_folder(counted_dir, epoch)).select(
+            "supplier_id", "order_month", F.lit(1).cast("bigint").alias("orders"), F.col("order_cost").alias("spend"))
+        if epoch > 0:
+            added = added.unionByName(spark.read.schema(totals.schema).parquet(_folder(totals_dir, epoch - 1)))
+        added.groupBy("supplier_id", "order_month").agg(F.sum("orders").alias("orders"), F.sum("spend").alias("spend")) \
+            .write.mode("overwrite").parquet(_folder(totals_dir, epoch))
 
     _run(spark, feed_path, SCHEMAS["po_feed"], handle, checkpoint, files_per_trigger, stop_after)
-    counted = spark.read.schema(schema + ", epoch bigint").parquet(counted_dir)
-    totals = counted.groupBy("supplier_id", "order_month").agg(F.count(F.lit(1)).alias("orders"),
-                                                               F.sum("order_cost").alias("spend"))
-    totals.write.mode("overwrite").parquet(os.path.join(out_dir, "totals"))
-    return spark.read.parquet(os.path.join(out_dir, "totals"))
+    if not exists(spark, totals_dir):
+        return totals
+    last = spark.read.schema(_with_epoch(totals)).parquet(totals_dir)
+    return last.join(F.broadcast(last.agg(F.max("epoch").alias("epoch"))), "epoch").drop("epoch")
 
 
 def run_delivery_sla(spark: SparkSession, deliveries_path: str, orders: DataFrame, out_dir: str,
@@ -101,28 +117,54 @@ def run_delivery_sla(spark: SparkSession, deliveries_path: str, orders: DataFram
     """On-time and defect percentages per supplier over arriving deliveries; each
     po_id counts once, matched to its order's supplier, unmatched deliveries dropped."""
     counted_dir = os.path.join(out_dir, "counted")
-    schema = "po_id string, supplier_id string, is_late int, has_defect int"
+    counted = spark.createDataFrame([], "po_id string, supplier_id string, is_late int, has_defect int")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         first = batch.dropDuplicates(["po_id"]).select("po_id", "is_late", "has_defect")
-        keys = first.select("po_id").distinct()
-        suppliers = (orders.select("po_id", "supplier_id").join(F.broadcast(keys), "po_id", "left_semi")
+        new = _unseen(first, _written(spark, counted_dir, counted, epoch))
+        suppliers = (orders.select("po_id", "supplier_id").join(new.select("po_id"), "po_id", "left_semi")
                      .groupBy("po_id").agg(F.min("supplier_id").alias("supplier_id")))
-        rows = first.join(suppliers, "po_id").select("po_id", "supplier_id", "is_late", "has_defect")
-        earlier = _written(spark, counted_dir, schema, epoch)
-        known = _known_keys(spark, keys, [earlier])
-        rows.join(known, "po_id", "left_anti").write.mode("overwrite").parquet(
-            os.path.join(counted_dir, f"epoch={epoch}"))
+        new.join(suppliers, "po_id").select(*counted.columns).write.mode("overwrite").parquet(_folder(counted_dir, epoch))
 
     _run(spark, deliveries_path, SCHEMAS["deliveries"], handle, checkpoint, files_per_trigger, stop_after)
-    counted = spark.read.schema(schema + ", epoch bigint").parquet(counted_dir)
     n = F.count(F.lit(1))
-    return counted.groupBy("supplier_id").agg(
+    return _written(spark, counted_dir, counted).groupBy("supplier_id").agg(
         n.alias("deliveries"),
         (100.0 * F.count(F.when(F.col("is_late") == 0, 1)) / n).alias("on_time_pct"),
         (100.0 * F.count(F.when(F.col("has_defect") == 1, 1)) / n).alias("defect_rate_pct"))
 
 
+def with_reasons(feed: DataFrame, products: DataFrame, suppliers: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Feed rows with ``reasons``: why a row can't be trusted, joined by commas, or null for a good row."""
+    cost, price = F.col("_cost"), F.col("unit_price")
+    reasons = F.concat_ws(
+        ",", F.when(F.col("_product").isNull(), "unknown_product"), F.when(F.col("_supplier").isNull(), "unknown_supplier"),
+        F.when((price > factor * cost) | (price < cost / factor), "price_outlier"))
+    master = products.select(F.col("product_id").alias("_product"), F.col("unit_cost_base").alias("_cost"))
+    return (feed.join(master, F.col("product_id") == F.col("_product"), "left")
+            .join(suppliers.select(F.col("supplier_id").alias("_supplier")), F.col("supplier_id") == F.col("_supplier"), "left")
+            .withColumn("reasons", F.nullif(reasons, F.lit(""))).drop("_product", "_cost", "_supplier"))
+
+
+def run_quality_gate(spark: SparkSession, feed_path: str, products: DataFrame, suppliers: DataFrame, out_dir: str,
+                     checkpoint: str, files_per_trigger: int = 1, stop_after: int | None = None) -> DataFrame:
+    """Judge every arriving order against the master data. Good rows go to ``out_dir/good``, bad ones with
+    their reasons to ``out_dir/quarantine``, and the counts of both per batch_id to ``out_dir/counts``
+    (a batch that spans several files has one row for each micro-batch). Returns the quarantined rows."""
+    good_dir, bad_dir, counts_dir = (os.path.join(out_dir, d) for d in ("good", "quarantine", "counts"))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        judged = with_reasons(batch, products, suppliers).persist(StorageLevel.MEMORY_AND_DISK)
+        judged.where("reasons IS NULL").drop("reasons").write.mode("overwrite").parquet(_folder(good_dir, epoch))
+        judged.where("reasons IS NOT NULL").write.mode("overwrite").parquet(_folder(bad_dir, epoch))
+        judged.groupBy("batch_id").agg(F.count(F.when(F.col("reasons").isNull(), 1)).alias("good_rows"), F.count("reasons").alias("bad_rows")) \
+            .write.mode("overwrite").parquet(_folder(counts_dir, epoch))
+        judged.unpersist()
+
+    _run(spark, feed_path, SCHEMAS["po_feed"], handle, checkpoint, files_per_trigger, stop_after)
+    return _written(spark, bad_dir, spark.createDataFrame([], SCHEMAS["po_feed"]).withColumn("reasons", F.lit("")))
+
+
 def _run(spark, path, schema, handle, checkpoint, files_per_trigger, stop_after):
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if path.endswith(".parquet") and not any(ch in path for ch in "*?["):

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from supplyscope.plans import stream_jobs as sj
 from supplyscope.streaming import feeds
@@ -12,6 +13,7 @@ CASES = [
     (sj.order_feed_stream, sj.ORDER_FEED_STREAM_SQL),
     (sj.feed_spend_stream, sj.FEED_SPEND_STREAM_SQL),
     (sj.delivery_sla_stream, sj.DELIVERY_SLA_STREAM_SQL),
+    (sj.feed_quality_gate, sj.FEED_QUALITY_GATE_SQL),
 ]
 
 
@@ -20,21 +22,49 @@ def test_stream_matches_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
 
 
-def test_order_feed_survives_restart(spark, sf001):
-    # Split the feed into several files so the stream sees several micro-batches.
+@pytest.fixture(scope="module")
+def feed_files(spark, sf001):
+    """The feed in four files, in the order of arrival, so that a stream sees several micro-batches."""
     src = tempfile.mkdtemp(prefix="feed-")
     feed = spark.read.parquet(os.path.join(sf001, "po_feed.parquet"))
-    for i, part in enumerate(feed.randomSplit([1.0] * 4, seed=7)):
-        part.write.parquet(os.path.join(src, f"part{i}"))
-    files = os.path.join(src, "*")
+    cuts = feed.approxQuantile("batch_id", [0.25, 0.5, 0.75], 0.0)
+    part = sum((F.col("batch_id") > c).cast("int") for c in cuts)
+    for i in range(4):
+        feed.where(part == i).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    return os.path.join(src, "*")
+
+
+def stopped_and_resumed(run, *args):
     out = tempfile.mkdtemp(prefix="out-")
+    run(*args, out, os.path.join(out, "_progress"), stop_after=2)
+    return out, run(*args, out, os.path.join(out, "_progress"))
+
+
+def assert_same(df, sql, data_dir):
+    ok, msg = rows_equal(df.collect(), duck(data_dir).execute(sql).fetchall())
+    assert ok, msg
+
+
+def test_order_feed_survives_restart(spark, sf001, feed_files):
     orders = spark.read.parquet(os.path.join(sf001, "purchase_orders.parquet"))
-    ckpt = os.path.join(out, "_ckpt")
-    feeds.run_order_feed(spark, files, orders, out, ckpt, stop_after=2)
-    final = feeds.run_order_feed(spark, files, orders, out, ckpt)
-    ids = [r.po_id for r in final.collect()]
-    assert len(ids) == len(set(ids))
-    expected = duck(sf001).execute(
-        "SELECT count(DISTINCT po_id) FROM po_feed WHERE po_id NOT IN (SELECT po_id FROM purchase_orders)"
-    ).fetchone()[0]
-    assert len(ids) == expected
+    out, appended = stopped_and_resumed(feeds.run_order_feed, spark, feed_files, orders)
+    assert_same(appended.select("po_id", "batch_id", "received_at"), sj.ORDER_FEED_STREAM_SQL, sf001)
+    stored = feeds.orders_with_feed(orders, out)
+    assert stored.columns == orders.columns
+    assert stored.count() == orders.count() + appended.count()
+    assert stored.where("order_cost IS NULL OR order_date IS NULL").count() == 0
+
+
+def test_feed_spend_survives_restart(spark, sf001, feed_files):
+    out, totals = stopped_and_resumed(feeds.run_feed_spend, spark, feed_files)
+    assert_same(totals, sj.FEED_SPEND_STREAM_SQL, sf001)
+    assert len([d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("epoch=")]) == 4
+
+
+def test_quality_gate_survives_restart(spark, sf001, feed_files):
+    products, suppliers = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("products", "suppliers"))
+    out, bad = stopped_and_resumed(feeds.run_quality_gate, spark, feed_files, products, suppliers)
+    assert_same(bad.select("batch_id", "received_at", "po_id", "reasons"), sj.FEED_QUALITY_GATE_SQL, sf001)
+    counts = spark.read.parquet(os.path.join(out, "counts")).groupBy("batch_id").agg(F.sum(F.col("good_rows") + F.col("bad_rows")))
+    assert_same(counts, "SELECT batch_id, count(*) FROM po_feed GROUP BY 1", sf001)
+    assert spark.read.parquet(os.path.join(out, "good")).count() + bad.count() == spark.read.parquet(os.path.join(sf001, "po_feed.parquet")).count()
