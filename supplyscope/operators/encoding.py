@@ -4,8 +4,8 @@ Out-of-fold encoding: train rows, in B order, are cut into k contiguous folds;
 a train row is encoded from the train rows of the other folds, a test row from
 all train rows. Fold ids come from the exact global position (a range-
 partitioned sort with per-partition offsets), and the other-fold statistics are
-key totals minus the key's own-fold totals: two small grouped tables, no loop
-over folds.
+key totals minus the key's own-fold totals: one small table per key, joined
+once, and no loop over folds.
 """
 
 from __future__ import annotations
@@ -53,16 +53,16 @@ def oof_encode(bf: DataFrame, key: str, target: str = "is_late", smoothing: floa
     src = source if source is not None else bf
     g = global_mean if global_mean is not None else src.agg(F.avg(target).alias("g"))
     train = src.where(F.col("split") == "train")
-    per_fold = train.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("_fc"), F.sum(target).alias("_fs"))
-    per_key = train.groupBy(key).agg(F.count(F.lit(1)).alias("_kc"), F.sum(target).alias("_ks"))
-    j = (bf.join(per_key, key, "left").join(per_fold, [key, "fold"], "left")
-         .crossJoin(F.broadcast(g)))
-    c = F.coalesce(F.col("_kc"), F.lit(0)) - F.coalesce(F.col("_fc"), F.lit(0))
-    s = F.coalesce(F.col("_ks"), F.lit(0)) - F.coalesce(F.col("_fs"), F.lit(0))
+    folds = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("n", "s"))))  # one entry per fold
+    per_key = (train.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("n"), F.sum(target).alias("s"))
+               .groupBy(key).agg(F.sum("n").alias("_kc"), F.sum("s").alias("_ks"), folds.alias("_folds")))
+    j = bf.join(per_key, key, "left").crossJoin(F.broadcast(g)).withColumn("_own", F.try_element_at("_folds", F.col("fold")))
+    c = F.coalesce(F.col("_kc"), F.lit(0)) - F.coalesce(F.col("_own.n"), F.lit(0))
+    s = F.coalesce(F.col("_ks"), F.lit(0)) - F.coalesce(F.col("_own.s"), F.lit(0))
     m = float(smoothing)
     te = F.when(F.col("split") == "none", F.col("g")).when(c > 0, (s + F.col("g") * m) / (c + m)).otherwise(
         F.col("g"))
-    return j.withColumn(out, te).drop("_kc", "_ks", "_fc", "_fs", "g")
+    return j.withColumn(out, te).drop("_kc", "_ks", "_folds", "_own", "g")
 
 
 def with_encoding_keys(b: DataFrame) -> DataFrame:

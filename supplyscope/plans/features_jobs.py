@@ -79,12 +79,12 @@ def _heuristic_py(spark, data_dir):
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and cost at 81 thresholds for the supplier-heuristic scores."""
-    return ev.threshold_sweep(_heuristic_py(spark, data_dir))
+    return ev.threshold_sweep(ev.score_counts(_heuristic_py(spark, data_dir)))
 
 
 def binary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality, confusion matrix, rates and cost of the supplier heuristic at 0.5."""
-    return ev.binary_report(_heuristic_py(spark, data_dir), 0.5)
+    return ev.binary_report(ev.score_counts(_heuristic_py(spark, data_dir)), 0.5)
 
 
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import CORE_TABLES, SCHEMAS, read_table, table_path
+from .tables import CORE_TABLES, read_table, table_path
 
 
 def run_stamp() -> str:
@@ -30,6 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file or folder was last changed, and its bytes: other data has another version."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).getModificationTime(), fs.getContentSummary(p).getLength()
+
+
 def stored_path(store_dir: str, name: str) -> str:
     return os.path.join(store_dir, name)
 
@@ -77,7 +84,3 @@ def export_versioned(df: DataFrame, export_root: str, name: str) -> tuple[str, D
      .csv(os.path.join(folder, "csv")))
     rows.write.mode("errorifexists").json(os.path.join(folder, "json"))
     return folder, rows
-
-
-def schema_of(name: str):
-    return SCHEMAS[name]

@@ -80,7 +80,7 @@ SCORES = [(0.1, 0), (0.2, 0), (0.15, 0), (0.3, 0), (0.8, 0), (0.7, 1), (0.9, 1),
 
 def test_binary_report_hand_values(spark):
     scored = spark.createDataFrame(SCORES, "p double, y int")
-    r = ev.binary_report(scored, 0.5).collect()[0]
+    r = ev.binary_report(ev.score_counts(scored), 0.5).collect()[0]
     assert (r.tn, r.fp, r.fn, r.tp) == (4, 1, 0, 5)
     assert r.expected_cost == 5000.0 and r.accuracy == 0.9 and r.precision == 0.833 and r.recall == 1.0
     assert r.roc_auc == 0.92 and r.pr_auc == 0.927
@@ -88,7 +88,7 @@ def test_binary_report_hand_values(spark):
 
 def test_threshold_sweep_first_minimum(spark):
     scored = spark.createDataFrame(SCORES, "p double, y int")
-    rows = sorted(ev.threshold_sweep(scored).collect(), key=lambda r: r.threshold)
+    rows = sorted(ev.threshold_sweep(ev.score_counts(scored)).collect(), key=lambda r: r.threshold)
     assert len(rows) == 81
     best = [r for r in rows if r.is_best]
     assert len(best) == 1 and best[0].cost == 5000.0
@@ -101,7 +101,7 @@ def test_threshold_sweep_first_minimum(spark):
 
 def test_one_class_auc_is_half(spark):
     scored = spark.createDataFrame([(0.2, 1), (0.4, 1)], "p double, y int")
-    assert ev.ranking_quality(scored).collect()[0].roc_auc == 0.5
+    assert ev.ranking_quality(ev.score_counts(scored)).collect()[0].roc_auc == 0.5
 
 
 def test_heuristic_jobs_run(spark, sf0001):
