@@ -45,7 +45,3 @@ def html_escape(c) -> Column:
 def null_safe_key(*cols) -> Column:
     """Join parts with '_' writing a null part as 'None' (string keys for encodings)."""
     return F.concat_ws("_", *[F.coalesce(col(c).cast("string"), F.lit("None")) for c in cols])
-
-
-def days_between(later, earlier) -> Column:
-    return F.datediff(col(later), col(earlier))

@@ -113,8 +113,9 @@ def lead_vs_delay(ia: DataFrame) -> DataFrame:
 
 
 def static_status(demand="avg_monthly_demand", stock="current_stock", reorder="reorder_level",
-                  cover="months_of_cover", with_overstock: bool = True) -> F.Column:
-    s = F.when(F.col(demand) == 0, "Dead Stock").when(F.col(stock) < F.col(reorder), "Understocked")
+                  cover="months_of_cover", with_overstock: bool = True, short: str = "Understocked") -> F.Column:
+    """Stock status against the stored reorder level; ``short`` labels stock below it."""
+    s = F.when(F.col(demand) == 0, "Dead Stock").when(F.col(stock) < F.col(reorder), short)
     if with_overstock:
         s = s.when(F.col(cover) > 6, "Overstocked")
     return s.otherwise("Healthy")

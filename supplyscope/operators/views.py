@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expr import count_if
-
 ORDER_VIEW_COLUMNS = [
     "po_id", "order_date", "unit_price", "quantity", "order_cost", "shipping_mode",
     "priority", "supplier_id", "supplier_name", "region", "tier", "product_name",
@@ -127,10 +125,3 @@ def supplier_order_stats(suppliers: DataFrame, orders: DataFrame, delivered: Dat
                     F.when(has, F.col("ad")).otherwise(F.lit(default_delay)).alias("avg_delay"),
                     F.when(has, F.col("aov")).otherwise(F.lit(default_order_value))
                     .alias("avg_order_value")))
-
-
-def selection_counts(view: DataFrame) -> DataFrame:
-    """Headline counts of an order selection (one row)."""
-    return view.agg(F.count(F.lit(1)).alias("total_orders"),
-                    F.sum("order_cost").alias("total_spend"),
-                    F.sum("is_late").alias("late"), count_if(F.col("has_defect") == 1).alias("defects"))

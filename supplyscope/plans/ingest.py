@@ -15,7 +15,7 @@ from ..operators.views import order_view
 from ..session import checkpoint_dir
 from ..sources import store
 from ..sources.tables import (CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS,
-                              load, read_table)
+                              load)
 from .portfolio import DISTINCT_CTE
 
 # Country of each supplier region.
@@ -317,7 +317,3 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL,
 
 
 ADHOC_SQL_SQL = DEFAULT_ADHOC_SQL
-
-
-def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import count_if, month_str, pct, ratio
+from ..operators.inventory import static_status
 from ..operators.ordered import dense_rank_within, global_position
 from ..operators.views import order_delivery
 from ..sources.tables import load
@@ -131,13 +132,6 @@ FROM o JOIN d ON o.po_id = d.po_id JOIN suppliers s ON o.supplier_id = s.supplie
 GROUP BY 1, 2"""
 
 
-def stock_status_static(demand, stock, reorder, cover, under_label: str = "Understocked"):
-    """Stock status against the stored reorder level."""
-    return (F.when(F.col(demand) == 0, "Dead Stock")
-            .when(F.col(stock) < F.col(reorder), under_label)
-            .when(F.col(cover) > 6, "Overstocked").otherwise("Healthy"))
-
-
 def stockout_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock coverage per stocked product, labelled 'Reorder Required' below the stored
     reorder level; lowest cover first."""
@@ -145,8 +139,7 @@ def stockout_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (t.inventory.join(t.products.select("product_id", "product_name", "category"), "product_id")
             .select("product_id", "product_name", "category", "current_stock",
                     t.inventory["reorder_level"], "avg_monthly_demand", "months_of_cover",
-                    stock_status_static("avg_monthly_demand", "current_stock", "reorder_level",
-                                        "months_of_cover", "Reorder Required").alias("stock_status"))
+                    static_status(short="Reorder Required").alias("stock_status"))
             .orderBy(F.col("months_of_cover").asc_nulls_first(), "product_id"))
 
 
