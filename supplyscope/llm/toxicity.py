@@ -5,7 +5,9 @@ toxic, not which. The model scores each sentence from its words (whole word and
 word beginnings, so that inflected forms share evidence) and joins the sentence
 probabilities by noisy-or, ``P(doc) = 1 - prod(1 - p(sentence))``. Fitting that
 joint probability to document labels teaches the sentence scores, which then
-point at the offending sentences.
+point at the offending sentences. A sentence without any telling word is as good as
+clean, so that a document isn't suspect for its length; labels that no word explains
+are put down to a small leak in the noisy-or while fitting.
 
 Defined cases: a null or empty text has no sentence and scores 0; repeated rows
 are scored alike; a document without a label, or with a null one, is scored but
@@ -31,7 +33,9 @@ EDGE = " \t\r\f\v,;:()[]{}<>\"'*#%&$|-_=+/\\"
 STEMS = (4, 5, 6, 7)
 WORDS_KEPT = 200_000
 #: A feature enters the model when its rates in toxic and clean documents differ by this many standard errors.
-LEAST_Z = 4.0
+LEAST_Z = 3.0
+#: Log-odds of a sentence without telling words, and evidence that every document has while fitting.
+NEUTRAL, LEAK = -10.0, 0.05
 
 
 @dataclass
@@ -88,21 +92,20 @@ def fit_sentence_model(texts: list[str], toxic: np.ndarray, steps: int = 400, l2
             doc_of.append(i)
             n += 1
     doc_of, rows, cols = np.array(doc_of, dtype=np.int64), np.array(rows, dtype=np.int64), np.array(cols, dtype=np.int64)
-    theta = np.zeros(len(kept) + 1)
-    theta[-1] = -6.0
+    theta = np.zeros(len(kept))
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     share = np.where(y > 0, 0.5 / n1, 0.5 / n0)
     for step in range(1, steps + 1):
-        score = theta[-1] + np.bincount(rows, weights=theta[cols], minlength=n)
+        score = NEUTRAL + np.bincount(rows, weights=theta[cols], minlength=n)
         p = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        evidence = np.bincount(doc_of, weights=np.logaddexp(0, score), minlength=len(y))
-        slope = share * ((1 - y) - y / np.expm1(np.clip(evidence, 1e-6, 50)))
+        evidence = LEAK + np.bincount(doc_of, weights=np.logaddexp(0, score), minlength=len(y))
+        slope = share * ((1 - y) - y / np.expm1(np.minimum(evidence, 50)))
         g = slope[doc_of] * p
-        grad = np.append(np.bincount(cols, weights=g[rows], minlength=len(kept)), g.sum()) + l2 * np.append(theta[:-1], 0) / len(theta)
+        grad = np.bincount(cols, weights=g[rows], minlength=len(kept)) + l2 * theta / (len(theta) + 1)
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad * grad
         theta -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     names = list(ids)
-    return SentenceModel(float(theta[-1]), {names[f]: float(w) for f, w in zip(kept, theta)})
+    return SentenceModel(NEUTRAL, {names[f]: float(w) for f, w in zip(kept, theta)})
 
 
 class SentenceScorer:
