@@ -111,6 +111,15 @@ def test_toxic_sentence_is_found():
     assert toxicity.noisy_or(scorer(text)) > 0.5 > toxicity.noisy_or(scorer("The day was fine."))
     assert [x["start"] for x in toxicity.offending(scorer, text, 0.5)] == [6]
     assert toxicity.noisy_or(scorer(None)) == 0
+    assert toxicity.noisy_or(scorer("An ordinary sentence. " * 2_000)) < 0.5
+
+
+def test_toxicity_without_labels_of_both_kinds(docs):
+    assert all(r.score < 1e-6 for r in toxicity.score_toxicity(docs, toxicity.fit_sentence_model(["one", None], np.zeros(2))).collect())
+
+
+def test_pages_of_an_empty_table(spark):
+    assert pages.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_searches_match_brute_force(spark):
