@@ -1,3 +1,6 @@
+from types import SimpleNamespace
+from unittest.mock import patch
+
 import pytest
 
 from supplyscope.plans import scenario_jobs as sc
@@ -41,9 +44,16 @@ def test_approx_breadth_within_five_percent(spark, odd_dir):
         assert abs(got[sid].approx_buyers - b) <= 0.05 * b
 
 
-def test_reallocation_hand_example(spark):
-    # Target with 500 orders, rates 0.5 (source) and 0.2 (target), volume 250, cap 30.
-    v, cap, tgt_n, src_late, tgt_late = 250.0, 30.0, 500, 0.5, 0.2
-    expansion = 100 * v / tgt_n
-    eff = min(0.95, tgt_late + (0.003 * (expansion - cap) if expansion > cap else 0))
-    assert expansion == 50.0 and round(eff, 2) == 0.26 and round(v * src_late - v * eff) == 60
+def test_reallocation_hand_example(spark, tmp_path):
+    """250 orders move from a supplier that is late half the time to one that is late one time in five and has 500 orders."""
+    late = {"A": lambda n: n % 2, "B": lambda n: int(n % 5 == 0)}
+    orders = [(f"{s}{n}", s, 10.0, 100.0) for s, count in (("A", 10), ("B", 500)) for n in range(count)]
+    tables = SimpleNamespace(
+        orders=spark.createDataFrame(orders, "po_id string, supplier_id string, unit_price double, order_cost double"),
+        delivered=spark.createDataFrame([(po, late[s](int(po[1:]))) for po, s, _, _ in orders], "po_id string, is_late int"),
+        suppliers=spark.createDataFrame([("A",), ("B",)], "supplier_id string"),
+        products=spark.createDataFrame([("A", "B"), ("A", None)], "primary_supplier_id string, secondary_supplier_id string"))
+    with patch.object(sc, "load", return_value=tables):
+        [row] = sc.reallocation_benefit(spark, str(tmp_path)).collect()
+    assert (row.src_id, row.tgt_id, row.capacity_expansion_pct, row.net_late_pos_prevented) == ("A", "B", 50.0, 60)
+    assert row.effective_tgt_late_rate == pytest.approx(0.26) and row.net_financial_tradeoff == 60 * sc.COST_FN
