@@ -3,7 +3,7 @@
 Each stage is a function of (spark, docs, data_dir): the documents so far and the
 folder with the other tables. Toxic documents go, repeated lines stay in one place,
 one document of each group of near-copies stays, sources are mixed to their
-weights, and the result is packed into sequences.
+weights, and the result is packed into sequences numbered in the order of training.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyscope.llm.common import read, written
+from supplyscope.llm.common import in_written_order, read, written
 from supplyscope.llm.line_dedup import without_repeated_lines
 from supplyscope.llm.mixing import in_training_order
 from supplyscope.llm.packing import pack
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
+    return pack(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True, in_order=True)
 
 
 STAGES = [

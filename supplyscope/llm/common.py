@@ -31,5 +31,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def in_written_order(documents: DataFrame) -> DataFrame:
+    """The rows of a table just read from files, sorted as they were when Spark wrote
+    them: readers take large files first, whatever their number."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+    return documents.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."), "_metadata.file_name", "_metadata.row_index")
+
+
 def id_or_last(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))

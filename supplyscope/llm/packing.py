@@ -8,7 +8,9 @@ filled to a power of two, and only the last one of a task may need padding.
 Sequences of one window length form step groups of equal tokens.
 
 A task tokenises and packs its own part of the documents, in pools of a bounded
-size: nothing is shuffled, and a lost task is simply run again.
+size: nothing is shuffled, and a lost task is simply run again. Where documents
+come in an order of training, the sequences of a pool are numbered by where their
+tokens come on average, so ``sequence_id`` follows that order across the table.
 
 Defined cases: a null or empty text is the closing token alone; repeated rows are
 packed one by one; no rows give no sequences.
@@ -123,9 +125,15 @@ def fill_windows(pieces: list[tuple], last: bool) -> tuple[list[tuple[int, list[
     return full, []
 
 
-def pack(documents: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
+def mean_place(window: tuple[int, list[tuple]]) -> float:
+    """Where the tokens of a window come in the order of documents, on average."""
+    return sum(tokens * document for tokens, document, _ in window[1]) / sum(tokens for tokens, _, _ in window[1])
+
+
+def pack(documents: DataFrame, tokenizer_file: str, with_ids: bool = False, in_order: bool = False) -> DataFrame:
     """One row for each piece of a document: where it lies in its document and in
-    its sequence; ``ids`` holds its tokens if asked for."""
+    its sequence; ``ids`` holds its tokens if asked for. With ``in_order``, sequences
+    are numbered in the order of the documents."""
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, window int, step_group long"
               + ", ids array<int>" * with_ids)
 
@@ -137,7 +145,7 @@ def pack(documents: DataFrame, tokenizer_file: str, with_ids: bool = False) -> D
         def rows(full) -> pa.RecordBatch:
             nonlocal sequence
             out = []
-            for window, inside in full:
+            for window, inside in sorted(full, key=mean_place) if in_order else full:
                 group = base | used[window] * window // STEP_TOKENS << 2 | WINDOWS.index(window)
                 used[window] += 1
                 offset = 0

@@ -46,6 +46,20 @@ def test_each_stage_keeps_what_it_should(spark, data_dir):
     assert ids["packing"] == ids["source mix"] <= ids["near-copies"] - {201}
 
 
+def test_sequences_follow_the_written_order(spark):
+    """Later files are larger, and documents differ in length: neither may change the order."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="corpus-"), "mixed")
+    rows = [(i, " ".join([prose(i)] * (1 + i // 100 + i % 3)), "en", "s", 0) for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else few rows are a single pool
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(folder), "").orderBy("sequence_id", "offset").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ids = [r.doc_id for r in packed for _ in range(r.length)]
+    quarters = [sum(ids[k : k + len(ids) // 4]) / (len(ids) // 4) for k in range(0, len(ids) - 3, len(ids) // 4)]
+    assert {r.doc_id for r in packed} == set(range(400))
+    assert all(b - a > 50 for a, b in zip(quarters, quarters[1:]))
+
+
 def test_empty_tables_give_no_sequences(spark):
     folder = tempfile.mkdtemp(prefix="corpus-")
     spark.createDataFrame([], SCHEMA).write.parquet(os.path.join(folder, "documents.parquet"))
