@@ -149,21 +149,21 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def simhash_components(documents: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """(id, text_hash, fingerprint, component_id) for each row; the component is
-    named by its smallest id."""
+    """(id, text_hash, fingerprint, root, component_id) for each row; the component is
+    named by its smallest id, which others may share, and known by its root fingerprint."""
     rows = written(with_fingerprints(documents, words), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
     roots = connected_components(near_links(distinct.select("fingerprint"), radius))
     named = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     named = written(named, "roots")
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(named.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    return rows.join(named.join(names, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def one_of_each(documents: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """One document of each component, the one with the smallest id, as it was."""
     rows = simhash_components(documents, words, radius)
-    first = rows.where("id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("__hash")).withColumnRenamed("component_id", "__id")
+    first = rows.groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("first")).select(F.col("first.id").alias("__id"), F.col("first.text_hash").alias("__hash"))
     keyed = documents.withColumns({"__id": id_or_last(), "__hash": F.xxhash64("text")})
     return keyed.join(first, ["__id", "__hash"], "left_semi").dropDuplicates(["__id", "__hash"]).select(*documents.columns)
 

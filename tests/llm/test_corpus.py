@@ -61,6 +61,13 @@ def test_fingerprints_and_components(docs):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()).count(2) == 1
 
 
+def test_unrelated_documents_stay_without_ids_of_their_own(spark):
+    texts = [" ".join(f"{letter}{k}" for k in range(40)) for letter in "abcdef"]
+    rows = [*zip([None, None, None, 7, 7, 8], texts), (None, texts[0]), (9, texts[5])]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[:6], key=str)
+
+
 def test_mix_meets_targets_and_limits(docs):
     rows = mixing.mixed(docs.select("doc_id", "source", mixing.word_count().alias("size"))).collect()
     assert sorted(r["size"] for r in rows) == sorted(len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for _, t in TEXTS)
