@@ -1,20 +1,24 @@
 """Passages that repeat across a corpus stay only where they come first.
 
-A document's lines are its units. Each is normalised (words in lower case, joined
-by one space) and known by a 128-bit digest; digests are grouped over the whole
-corpus, and the occurrence with the smallest (document id, offset) is kept. Of the
-others, runs of neighbouring lines with at least ``min_words`` words in total are
-cut out of the text; shorter repeats are common phrases and stay. The places of
-what was cut are returned as offsets into the original text.
-
-Defined cases: a null or empty text has no units and stays as it is; rows that
+A passage is any ``min_words`` words in a row (in lower case, whatever blanks and
+line breaks lie between them). Of equal passages the one with the smallest
+(document id, text hash, offset) is kept; every word that lies in another one is
+cut. Shorter repeats are common phrases and stay. The places of what was cut are
+returned as offsets into the original text.
+
+A passage begins at nearly every word, too many to shuffle. So each is first known
+by its anchor, the smallest hash among its runs of half as many words. Neighbours
+mostly share their anchor, and equal passages always do: only those whose anchor
+occurs again are then compared by a hash of all their words.
+
+Defined cases: a null or empty text has no passages and stays as it is; rows that
 repeat both id and text are the same occurrence, and are cut alike; a null id
-comes after all others.
+comes after all others; of words that repeat without a break, one round stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +28,65 @@ from pyspark.sql import functions as F
 
 from .common import id_or_last, read, written
 
-#: Lines of fewer words never count as repeated.
-LEAST_WORDS = 4
+#: An odd factor, so that it has an inverse modulo 2 ** 64.
+FACTOR = 0x9E3779B97F4A7C15
+#: Words whose hashes are remembered.
+WORDS_KEPT = 800_000
 
 
-def units(text: str) -> Iterator[tuple[int, int, int, int, int, bytes]]:
-    """(number, start, length, words, digest halves as bytes) of each line that counts."""
-    start = 0
-    for number, line in enumerate(text.split("\n")):
-        words = line.lower().split()
-        if len(words) >= LEAST_WORDS:
-            yield number, start, len(line), len(words), xxhash.xxh3_128_digest(" ".join(words).encode())
-        start += len(line) + 1
+class WordHashes(dict):
+    """64-bit hashes of words, each computed when it is first met."""
 
+    def __missing__(self, word: str) -> int:
+        self[word] = out = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return out
 
-def runs(lines: list[dict], min_words: int) -> list[dict]:
-    """Joins neighbouring lines; the runs with enough words, as places in the text."""
-    found, words, last = [], 0, None
-    for line in sorted(lines, key=lambda x: x["number"]):
-        if last is not None and line["number"] == last + 1:
-            found[-1]["length"] = line["start"] + line["length"] - found[-1]["start"]
-            found[-1]["words"] += line["words"]
-        else:
-            found.append({"start": line["start"], "length": line["length"], "words": line["words"]})
-        last = line["number"]
-    return [{"start": r["start"], "length": r["length"]} for r in found if r["words"] >= min_words]
+    def of(self, text: str) -> np.ndarray:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        words = text.lower().split()
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` words in a row: a polynomial of their hashes."""
+    if len(words) < size:
+        return words[:0]
+    powers, inverse = (np.cumprod(np.full(len(words), f, dtype=np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers))
+    return (sums[size:] - sums[:-size]) * inverse[: len(words) - size + 1]
+
+
+def anchors(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The anchor of the passage that begins at each word."""
+    least, span, runs = run_hashes(words, (min_words + 1) // 2), 1, min_words // 2 + 1
+    if len(words) < min_words:
+        return words[:0]
+    while span < runs:
+        step = min(span, runs - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    return least
+
+
+def repeatable(found: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors of a text, and whether each occurs at several places in it."""
+    start = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, dtype=int)
+    long = np.diff(np.append(start, len(found))) > min_words // 2 + 1  # more passages than one place can be the anchor of
+    distinct, at, places = np.unique(found[start], return_inverse=True, return_counts=True)
+    return distinct, (places > 1) | (np.bincount(at, long, len(distinct)) > 0)
+
+
+def places_of(text: str, begins: np.ndarray, min_words: int) -> list[dict]:
+    """Where the passages that begin at these words lie in the text, joined where they touch."""
+    at = np.unique(begins)
+    breaks = np.flatnonzero(np.diff(at) > min_words)
+    spans = [m.span() for m in re.finditer(r"\S+", text)]
+    ends = [(spans[a][0], spans[b + min_words - 1][1]) for a, b in zip(at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)])]
+    return [{"start": a, "length": b - a} for a, b in ends]
 
 
 def without(text: str, places: list[dict]) -> str:
-    """The text without these places and the line breaks after them."""
+    """The text without these places and the blank or line break after each."""
     kept, at = [], 0
     for place in places:
         kept.append(text[at : place["start"]])
@@ -63,34 +97,52 @@ def without(text: str, places: list[dict]) -> str:
 
 def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents with ``text`` cut and ``removed``, an array of (start, length)."""
-    def list_units(batches):
-        names = ["id", "text_hash", "number", "start", "length", "words", "high", "low"]
+    signed = lambda values: pa.array((np.concatenate(values) if values else np.zeros(0, dtype=np.uint64)).view(np.int64))
+
+    def list_anchors(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            found = [repeatable(anchors(hashes.of(t), min_words), min_words) for t in batch.column("text").to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(found)), [len(a) for a, _ in found]), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("text_hash").take(row), signed([a for a, _ in found]),
+                                              pa.array(np.concatenate([s for _, s in found] or [np.zeros(0, dtype=bool)]))], names=["id", "text_hash", "anchor", "several"])
+
+    def list_passages(batches):
+        hashes = WordHashes()
         for batch in batches:
-            rows = [(i, h, *u) for i, h, t in zip(*(batch.column(c).to_pylist() for c in ("id", "text_hash", "text"))) for u in units(t)]
-            columns = list(zip(*rows)) or [()] * 7
-            digests = np.frombuffer(b"".join(columns[6]), dtype="<i8").reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 4)),
-                                              pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy())], names=names)
+            begins, anchor, whole = [], [], []
+            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("anchors")):
+                words = hashes.of(text)
+                own = anchors(words, min_words)
+                begins.append(np.flatnonzero(np.isin(own, wanted.values.to_numpy().view(np.uint64))))
+                anchor.append(own[begins[-1]])
+                whole.append(run_hashes(words, min_words)[begins[-1]])
+            row = pa.array(np.repeat(np.arange(len(begins)), list(map(len, begins))), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("text_hash").take(row), pa.array(np.concatenate(begins or [[]]).astype(np.int32)),
+                                              signed(anchor), signed(whole)], names=["id", "text_hash", "at", "anchor", "whole"])
 
     keyed = documents.select(id_or_last().alias("id"), F.xxhash64("text").alias("text_hash"), "text").where(F.length("text") > 0)
-    lines = written(keyed.mapInArrow(list_units, "id long, text_hash long, number int, start int, length int, words int, high long, low long"), "units")
-    first = (lines.groupBy("high", "low").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
-             .where("first <> last").select("high", "low", "first"))
-    later = lines.join(first, ["high", "low"]).where(F.struct("id", "start") != F.col("first"))
-    repeated = later.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
-        F.collect_set(F.struct("number", "start", "length", "words")).alias("__lines"), F.sum("words").alias("__words")).where(F.col("__words") >= min_words)
+    listed = written(keyed.mapInArrow(list_anchors, "id long, text_hash long, anchor long, several boolean"), "anchors")
+    again = written(listed.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several")).where("n > 1 or several").select("anchor"), "anchors_again")
+    wanted = listed.join(again, "anchor").groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
+    passages = written(keyed.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "anchors")
+                       .mapInArrow(list_passages, "id long, text_hash long, at int, anchor long, whole long"), "passages")
+    place = F.struct("id", "text_hash", "at")
+    first = written(passages.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last"), "first_places")
+    repeated = (passages.join(first, ["anchor", "whole"]).where(place != F.col("first"))
+                .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_list("at").alias("__begins")))
 
     rest = [c for c in documents.columns if c not in ("text", "removed")]
     joined = (documents.select(*rest, "text", id_or_last().alias("__id"), F.xxhash64("text").alias("__hash"))
-              .join(repeated, ["__id", "__hash"], "left").select(*rest, "text", "__lines"))
-    place = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
+              .join(repeated, ["__id", "__hash"], "left").select(*rest, "text", "__begins"))
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
     def cut(batches):
         for batch in batches:
-            places = [runs(x, min_words) if x else [] for x in batch.column("__lines").to_pylist()]
             texts = batch.column("text").to_pylist()
+            places = [places_of(t, b.values.to_numpy(), min_words) if b.is_valid else [] for t, b in zip(texts, batch.column("__begins"))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array([without(t, p) if p else t for t, p in zip(texts, places)], pa.string()),
-                                              pa.array(places, place)], names=[*rest, "text", "removed"])
+                                              pa.array(places, kind)], names=[*rest, "text", "removed"])
 
     schema = joined.select(*rest, "text", F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"))).alias("removed")).schema
     return joined.mapInArrow(cut, schema)

@@ -111,6 +111,15 @@ def test_repeated_passage_is_cut_with_its_place(docs):
     assert rows[3].text is None and rows[2].text == TEXTS[1][1]
 
 
+def test_repeated_passage_is_cut_wherever_lines_break(spark):
+    words = LONG.split()
+    broken = " ".join(words[:20]) + "\n\n" + " ".join(words[20:22]) + "\n" + " ".join(words[22:])
+    texts = {1: f"Before it {LONG} and after.", 2: f"Here\nwe begin {broken} then end\nthere", 3: " ".join(words[:49]), 4: "so it goes on " * 40, None: LONG + " x"}
+    rows = {r.doc_id: r for r in passages.without_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: r.text for i, r in rows.items()} == {1: texts[1], 2: "Here\nwe begin then end\nthere", 3: texts[3], 4: "so it goes on ", None: "x"}
+    assert [(p.start, p.length) for p in rows[2].removed] == [(14, len(broken))]
+
+
 def test_toxic_sentence_is_found():
     texts = ["The day was fine. You are a %s person. We left." % ("vile" if i % 2 else "kind") for i in range(200)]  # made up for the test
     model = toxicity.fit_sentence_model(texts, np.arange(200) % 2)
