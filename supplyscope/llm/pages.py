@@ -37,17 +37,36 @@ AROUND_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
                           r"popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
+#: Of these, names of readers' answers, which may well be longer than the article.
+ANSWERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+
+
+def blocks(html: str) -> list[tuple[tuple[str, ...], int, str]]:
     """(path of the enclosing block elements, length of linked text, text) of each
-    block of text that isn't around the article, in page order."""
-    stack: list[tuple[str, str, bool]] = []  # tag, step of the path, around the article
+    block of text that isn't around the article, in page order. A name alone doesn't
+    tell: an element that holds most of the page's prose is kept whatever its name,
+    and so is everything where nothing else is left."""
+    found, held, total = list(named_blocks(html)), {}, 0
+    for _, linked, text, named in found:
+        prose = max(0, len(text) - linked)
+        total += prose
+        for element in named:
+            held[element] = held.get(element, 0) + prose
+    around = {element for element, prose in held.items() if prose <= total * (0.9 if element[1] else 0.5)}
+    return [b[:3] for b in found if around.isdisjoint(b[3])] or [b[:3] for b in found]
+
+
+def named_blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, str, list[tuple[int, bool]]]]:
+    """Blocks outside of elements like ``nav``, each with the enclosing elements whose
+    names speak against them: (place in the page, named as answers)."""
+    stack: list[tuple[str, str, bool, tuple[int, bool] | None]] = []  # tag, step of the path, around the article, named so
     text, linked, in_link, at = [], 0, 0, 0
 
-    def close() -> Iterator[tuple[tuple[str, ...], int, str]]:
+    def close() -> Iterator[tuple[tuple[str, ...], int, str, list[tuple[int, bool]]]]:
         nonlocal text, linked
         joined = " ".join(unescape("".join(text)).split())
         if joined and not any(s[2] for s in stack):
-            yield tuple(s[1] for s in stack), linked, joined
+            yield tuple(s[1] for s in stack), linked, joined, [s[3] for s in stack if s[3]]
         text, linked = [], 0
 
     while found := TOKEN.search(html, at):
@@ -79,10 +98,11 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
                     stack.pop()
                 names = " ".join("".join(n) for n in NAMES.findall(attributes)) if attributes else ""
                 inside = any(s[0] in ("article", "main") for s in stack)
-                around = tag in AROUND or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(names and AROUND_NAMES.search(names))
+                around = tag in AROUND or tag == "header" and not inside
+                named = (at, bool(ANSWERS.search(names))) if tag not in ("html", "body", "article", "main") and names and AROUND_NAMES.search(names) else None
                 own = CLASS.search(attributes) if attributes else None
                 kind = re.sub(r"\d+", "#", ".".join(sorted("".join(filter(None, own.groups())).split()))) if own else ""
-                stack.append((tag, f"{tag}.{kind}" if kind else tag, around))
+                stack.append((tag, f"{tag}.{kind}" if kind else tag, around, named))
     text.append(html[at:])
     yield from close()
 
@@ -112,7 +132,7 @@ def proposal(found: list[tuple[tuple[str, ...], int, str]]) -> tuple[tuple[str,
 
 def article(html: str | None, path: tuple[str, ...]) -> str:
     """The text below ``path``; below the page's own proposal where it has none."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     inside = [t for p, _, t in found if p[: len(path)] == path] if path else []
     if not inside and found:
         own = proposal(found)[0]
@@ -128,7 +148,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for each row."""
     def vote(batches):
         for batch in batches:
-            found = [proposal(list(blocks(h or ""))) for h in batch.column("html").to_pylist()]
+            found = [proposal(blocks(h or "")) for h in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([list(p) for p, _ in found], pa.list_(pa.string())), pa.array([w for _, w in found], pa.float64())],
                                              names=["host", "path", "worth"])
 

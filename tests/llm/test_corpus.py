@@ -162,6 +162,12 @@ def test_article_without_what_surrounds_it(spark):
     assert texts == {1: "Title & more\nFirst bold paragraph with enough words.\nSecond <one>.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-container", "container no-sidebar", "post no-comments"])
+def test_article_stays_in_a_wrapper_with_a_telling_name(name):
+    page = f"<body><p>Site</p><div class='{name}'><div class=text><p>{LONG}</p></div><div class=sidebar><p>Other things</p></div></div></body>"
+    assert pages.article(page, ()) == LONG
+
+
 def test_quality_shrinks_small_sites(spark, docs):
     rows = np.array([quality.statistics("Plain words make a sentence." if i % 2 else "a | b | c | d") for i in range(60)])
     assert (quality.log_odds(rows, quality.fit(rows, np.arange(60) % 2)) > 0).tolist() == [bool(i % 2) for i in range(60)]
