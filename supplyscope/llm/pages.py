@@ -4,7 +4,7 @@ Each page proposes the container that holds most of its prose; its path of tags
 and classes, with digits generalised, is a vote. Votes are summed for each host
 in Spark. Every page is then read again at its host's winning path, so that a page
 whose own proposal was wrong still yields its article; a page without that path
-falls back to its own proposal.
+falls back to its own proposal. The text is that of the whole article around the path.
 
 Defined cases: a null or empty page, or one without text, has an empty text;
 repeated rows vote and are extracted one by one; a null or unreadable address
@@ -112,7 +112,7 @@ LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "pre", "blo
 
 def container(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path without the elements that only shape text."""
-    while path and path[-1].split(".")[0] in LEAVES:
+    while path and tag_of(path[-1]) in LEAVES:
         path = path[:-1]
     return path
 
@@ -130,14 +130,39 @@ def proposal(found: list[tuple[tuple[str, ...], int, str]]) -> tuple[tuple[str,
     return best, scores.get(best, 0.0)
 
 
+def tag_of(step: str) -> str:
+    return step.split(".")[0]
+
+
+def widened(path: tuple[str, ...], found: list[tuple[tuple[str, ...], int, str]]) -> tuple[str, ...]:
+    """The path of the whole article, whose title and lead may lie beside the container
+    with most prose: the enclosing article or main element, or else the parents whose
+    other blocks are prose rather than links. Of the page's body only a direct child widens."""
+    for depth in range(len(path), 0, -1):
+        if tag_of(path[depth - 1]) in ("article", "main"):
+            return path[:depth]
+    wide = path
+    while len(wide) > 1:
+        parent = wide[:-1]
+        others = [(linked, len(text)) for p, linked, text in found if p[: len(parent)] == parent and p[: len(wide)] != wide]
+        frame = tag_of(parent[-1]) in ("html", "body")
+        if frame and wide != path or 2 * sum(n for n, _ in others) > sum(n for _, n in others):
+            break
+        wide = parent
+        if frame:
+            break
+    return wide
+
+
 def article(html: str | None, path: tuple[str, ...]) -> str:
-    """The text below ``path``; below the page's own proposal where it has none."""
+    """The text of the article around ``path``; around the page's own proposal where it
+    has none. Lists of links beside the path are left out."""
     found = blocks(html or "")
-    inside = [t for p, _, t in found if p[: len(path)] == path] if path else []
-    if not inside and found:
-        own = proposal(found)[0]
-        inside = [t for p, _, t in found if p[: len(own)] == own]
-    return "\n".join(inside)
+    if not path or all(p[: len(path)] != path for p, _, _ in found):
+        path = proposal(found)[0]
+    wide = widened(path, found)
+    return "\n".join(t for p, linked, t in found if p[: len(path)] == path
+                     or p[: len(wide)] == wide and (2 * linked <= len(t) or tag_of(p[-1]) == "h1"))
 
 
 def host(url: str = "url"):

@@ -168,6 +168,13 @@ def test_article_stays_in_a_wrapper_with_a_telling_name(name):
     assert pages.article(page, ()) == LONG
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_title_and_lead_beside_the_text_stay(around):
+    page = (f"<body><div class=top><a href=x>Home</a></div><{around}><h1>Title</h1><div class=lead><p>What it is about.</p></div><div class=text><p>{LONG}</p></div>"
+            f"</{around}><div class=more><a href=y>Another article</a></div></body>")
+    assert pages.article(page, ()) == pages.article(page, ("body", around, "div.text")) == f"Title\nWhat it is about.\n{LONG}"
+
+
 def test_quality_shrinks_small_sites(spark, docs):
     rows = np.array([quality.statistics("Plain words make a sentence." if i % 2 else "a | b | c | d") for i in range(60)])
     assert (quality.log_odds(rows, quality.fit(rows, np.arange(60) % 2)) > 0).tolist() == [bool(i % 2) for i in range(60)]
