@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from .common import read, written
 
-#: Bytes of text aligned at a time, and tokens of A that one place in the state takes.
-BYTES_TOGETHER, TOKENS_A_PLACE = 4_000_000, 512
+#: Bytes of text (or token ids) handled at a time, and tokens of A that one place in the state takes.
+BYTES_TOGETHER, TOKENS_A_PLACE = 1_000_000, 256
 #: How byte-level tokenizers cut texts before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
@@ -119,14 +119,17 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int32()))
 
 
-def parts_of(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with at most BYTES_TOGETHER bytes in a column, or a single row."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BYTES_TOGETHER, side="right")))
-        yield batch.slice(at, end - at)
-        at = end
+def parts_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of at most BYTES_TOGETHER bytes (or list entries) in a column, or of a single row."""
+    for batch in batches:
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        size = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BYTES_TOGETHER, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
 
 
 def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -134,7 +137,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
         tables = [pa.array(t.tokens, pa.large_binary()) for t in tokenizers]
-        for batch in (part for whole in batches for part in parts_of(whole, "text")):
+        for batch in parts_of(batches, "text"):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             spelt, ids, counts, ends = [b" " + t.encode() if t else b"" for t in texts], [], [], []
             whole = np.array([t != "" for t in texts], dtype=bool)
@@ -175,7 +178,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """(pair, n): how many links of all documents hold each pair of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, int] = {}
-        for batch in batches:
+        for batch in parts_of(batches, "a_ids"):
             pairs, at = _linked(*_flat(batch))
             for pair, n in zip(pairs.tolist(), np.bincount(at, minlength=len(pairs)).tolist()):
                 counts[pair] = counts.get(pair, 0) + n
@@ -220,7 +223,7 @@ def describe_alignment(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
-        for batch in batches:
+        for batch in parts_of(batches, "a_ids"):
             a_ids, b_ids, a_sizes, b_sizes = _flat(batch)
             n_a, n_b, groups = (batch.column(name).value_lengths().to_numpy().astype(np.int64) for name in ("a_ids", "b_ids", "a_sizes"))
             different, at = _linked(a_ids, b_ids, a_sizes, b_sizes)

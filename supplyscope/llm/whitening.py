@@ -154,6 +154,6 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = F.zip_with("vector", F.lit(model.sums.tolist()).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x.cast("long")), s))
     deviation = F.aggregate(F.transform(apart, lambda d: F.try_multiply(d, d)), F.lit(0).cast("long"), F.try_add)
     shares = F.lit((model.variances / model.total).tolist()).cast("array<double>") if model.total else F.array().cast("array<double>")
-    return (whiten(steps, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return (whiten(steps, model).withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
