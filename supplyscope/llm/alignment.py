@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from .common import read, written
 
-#: Bytes of text (or token ids) handled at a time, and tokens of A that one place in the state takes.
+#: Bytes of text or links handled at a time, and tokens of A that one place in the state takes.
 BYTES_TOGETHER, TOKENS_A_PLACE = 1_000_000, 256
 #: How byte-level tokenizers cut texts before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,6 +58,7 @@ class ByteTokenizer:
         self.tokens = [b""] * (1 + max(content["model"]["vocab"].values()))
         for token, i in ranks.items():
             self.tokens[i] = token
+        self.table = pa.array(self.tokens, pa.large_binary())
         self._encode = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
@@ -71,6 +74,7 @@ class PieceTokenizer:
         self._model = SentencePieceProcessor(model_file=path)
         self.tokens = [bytes([int(self._model.id_to_piece(i)[3:5], 16)]) if self._model.is_byte(i) else self._model.id_to_piece(i).replace("▁", " ").encode()
                        for i in range(self._model.get_piece_size())]
+        self.table = pa.array(self.tokens, pa.large_binary())
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
@@ -120,11 +124,9 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def parts_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in parts of at most BYTES_TOGETHER bytes (or list entries) in a column, or of a single row."""
+    """The rows in parts of at most BYTES_TOGETHER bytes in a column, or of a single row."""
     for batch in batches:
-        values = batch.column(column)
-        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        size = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BYTES_TOGETHER, side="right")))
@@ -132,114 +134,148 @@ def parts_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Reco
             at = end
 
 
-def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """The token ids of each document in A and B, and how many of each every group between two cuts holds."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
-        tables = [pa.array(t.tokens, pa.large_binary()) for t in tokenizers]
-        for batch in parts_of(batches, "text"):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            spelt, ids, counts, ends = [b" " + t.encode() if t else b"" for t in texts], [], [], []
-            whole = np.array([t != "" for t in texts], dtype=bool)
-            for tokenizer, table in zip(tokenizers, tables):
-                lists = tokenizer(texts)
-                n = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-                flat = np.fromiter(chain.from_iterable(lists), dtype=np.int32, count=n.sum())
-                data, at = joined(table, flat)
-                bounds = at[np.append(0, np.cumsum(n))].tolist()
-                whole &= [bytes(data[x:y]) == s for x, y, s in zip(bounds, bounds[1:], spelt)]
-                ids.append(flat), counts.append(n), ends.append(np.diff(at))
-            for k in (0, 1):
-                kept = np.repeat(whole, counts[k])
-                ids[k], ends[k], counts[k] = ids[k][kept], np.cumsum(ends[k][kept]), counts[k] * whole
-            starts = np.unique(np.append(np.arange(0, len(ids[0]), TOKENS_A_PLACE), (np.cumsum(counts[0]) - counts[0])[whole]))
-            at_a, at_b = lockstep(ends[0], ends[1], starts)
-            groups = np.diff(np.searchsorted(at_a, np.append(0, np.cumsum(counts[0]))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _lists(ids[0], counts[0]), _lists(ids[1], counts[1]), _lists(np.diff(at_a, prepend=-1), groups), _lists(np.diff(at_b, prepend=-1), groups)],
-                names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+@dataclass
+class Aligned:
+    """Token ids of a batch of documents in A and B, each document's number of them, and how
+    many of each every group between two cuts holds."""
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    groups: np.ndarray
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the tokens that end together: the last two of each group."""
+        return self.a_ids[np.cumsum(self.a_sizes) - 1], self.b_ids[np.cumsum(self.b_sizes) - 1]
+
+    def group_texts(self) -> Iterator[memoryview]:
+        """Each document's groups as text, ``a1,a2|b1;a3|b2``: A ids, B ids, next group."""
+        table, width = _id_texts(1 << int(max(self.a_ids.max(initial=0), self.b_ids.max(initial=0))).bit_length())
+        codes = np.empty(len(self.a_ids) + len(self.b_ids), dtype=np.int64)
+        a_ends, b_ends = np.cumsum(self.a_sizes), np.cumsum(self.b_sizes)
+        place_a = np.arange(len(self.a_ids)) + np.repeat(b_ends - self.b_sizes, self.a_sizes)
+        place_b = np.arange(len(self.b_ids)) + np.repeat(a_ends, self.b_sizes)
+        codes[place_a], codes[place_b] = self.a_ids, self.b_ids
+        codes[place_a[a_ends - 1]] += width
+        codes[place_b[b_ends - 1]] += 2 * width
+        last = np.cumsum(self.groups)[self.groups > 0] - 1
+        codes[place_b[b_ends[last] - 1]] += width
+        data, at = joined(table, codes)
+        ends = at[np.append(0, a_ends + b_ends)[np.append(0, np.cumsum(self.groups))]].tolist()
+        return (data[x:y] for x, y in zip(ends, ends[1:]))
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, ALIGNED)
 
+@lru_cache(maxsize=2)
+def _id_texts(width: int) -> tuple[pa.Array, int]:
+    """All ids below ``width`` with each of the characters that may follow."""
+    return pa.array([f"{i}{after}" for after in (",", "|", ";", "") for i in range(width)], pa.large_string()), width
 
-def _flat(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """ids and sizes of A and B over all documents of a batch."""
-    return [batch.column(name).flatten().to_numpy() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
 
+def align_texts(texts: list[str], byte_file: str, piece_file: str) -> Aligned:
+    tokenizers = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
+    spelt, ids, counts, ends = [b" " + t.encode() if t else b"" for t in texts], [], [], []
+    whole = np.array([t != "" for t in texts], dtype=bool)
+    for tokenizer in tokenizers:
+        lists = tokenizer(texts)
+        n = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+        flat = np.fromiter(chain.from_iterable(lists), dtype=np.int32, count=n.sum())
+        data, at = joined(tokenizer.table, flat)
+        bounds = at[np.append(0, np.cumsum(n))].tolist()
+        whole &= [bytes(data[x:y]) == s for x, y, s in zip(bounds, bounds[1:], spelt)]
+        ids.append(flat), counts.append(n), ends.append(np.diff(at))
+    for k in (0, 1):
+        kept = np.repeat(whole, counts[k])
+        ids[k], ends[k], counts[k] = ids[k][kept], np.cumsum(ends[k][kept]), counts[k] * whole
+    first = np.cumsum(counts[0]) - counts[0]
+    at_a, at_b = lockstep(ends[0], ends[1], np.unique(np.append(np.arange(0, len(ids[0]), TOKENS_A_PLACE), first[whole])))
+    groups = np.diff(np.searchsorted(at_a, np.append(0, np.cumsum(counts[0]))))
+    return Aligned(*ids, *counts, np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1), groups)
 
-def _linked(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different linked pairs (A id << 32 | B id), and for each link its place among them: a group's last tokens are linked."""
-    pairs = a_ids[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b_ids[np.cumsum(b_sizes) - 1]
-    coded = pa.array(pairs).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
+def _texts(batch: pa.RecordBatch) -> list[str]:
+    return [text or "" for text in batch.column("text").to_pylist()]
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """(pair, n): how many links of all documents hold each pair of ids."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, int] = {}
-        for batch in parts_of(batches, "a_ids"):
-            pairs, at = _linked(*_flat(batch))
-            for pair, n in zip(pairs.tolist(), np.bincount(at, minlength=len(pairs)).tolist()):
-                counts[pair] = counts.get(pair, 0) + n
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], names=["pair", "n"])
 
-    return aligned.drop("doc_id").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """Each document's token ids in A and B, and how many of each every group holds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = lambda values, counts: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int32()))
+        for batch in parts_of(batches, "text"):
+            x = align_texts(_texts(batch), byte_file, piece_file)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(x.a_ids, x.n_a), lists(x.b_ids, x.n_b), lists(x.a_sizes, x.groups), lists(x.b_sizes, x.groups)],
+                                             names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, ALIGNED)
 
-def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, groups: np.ndarray) -> Iterator[memoryview]:
-    """Each document's groups as text, ``a1,a2|b1;a3|b2``: A ids, B ids, next group."""
-    table, width = _id_texts(1 << int(max(a_ids.max(initial=0), b_ids.max(initial=0))).bit_length())
-    codes = np.empty(len(a_ids) + len(b_ids), dtype=np.int64)
-    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    place_a = np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)
-    place_b = np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)
-    codes[place_a], codes[place_b] = a_ids, b_ids
-    codes[place_a[a_ends - 1]] += width
-    codes[place_b[b_ends - 1]] += 2 * width
-    last = np.cumsum(groups)[groups > 0] - 1
-    codes[place_b[b_ends[last] - 1]] += width
-    data, at = joined(table, codes)
-    ends = at[np.append(0, a_ends + b_ends)[np.append(0, np.cumsum(groups))]].tolist()
-    return (data[x:y] for x, y in zip(ends, ends[1:]))
 
+def link_documents(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """Each document's numbers of tokens and links, a digest of its groups, and its links as
+    whole numbers (A id, then B id) of 4 bytes, or of 8 where a vocabulary has over 65,536 ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half = 16 if max(len(t.tokens) for t in (byte_tokenizer(byte_file), piece_tokenizer(piece_file))) <= 1 << 16 else 32
+        for batch in parts_of(batches, "text"):
+            x = align_texts(_texts(batch), byte_file, piece_file)
+            a, b = x.links()
+            links = (a.astype(np.uint64) << half | b.astype(np.uint64)).astype(f"<u{half // 4}").tobytes()
+            ends = (np.append(0, np.cumsum(x.groups)) * (half // 4)).tolist()
+            digests = [sha256(text).hexdigest() if len(text) else "" for text in x.group_texts()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(n, pa.int64()) for n in (x.n_a, x.n_b, x.groups)), pa.array(digests, pa.string()),
+                                              pa.array([links[i:j] for i, j in zip(ends, ends[1:])], pa.binary())],
+                                             names=["doc_id", "n_a", "n_b", "n_links", "groups_sha256", "links"])
+
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(run, "doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, links binary"))
+
+
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different linked pairs (A id << 32 | B id) of a batch, for each link its place among them, and each document's number of links."""
+    n = batch.column("n_links").to_numpy()
+    links = b"".join(batch.column("links").to_pylist())
+    half = 4 * len(links) // max(1, int(n.sum()))
+    coded = pa.array(np.frombuffer(links, dtype=f"<u{half // 4}") if links else np.zeros(0, np.uint32)).dictionary_encode()
+    codes = coded.dictionary.to_numpy().astype(np.int64)
+    return (codes >> half << 32 | codes & ((1 << half) - 1)) if links else codes, coded.indices.to_numpy(), n
+
+
+def count_links(linked: DataFrame) -> DataFrame:
+    """(pair, n): how many links of all documents hold each pair of ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[int] = Counter()
+        for batch in parts_of(batches, "links"):
+            pairs, at, _ = _pairs(batch)
+            counts.update(dict(zip(pairs.tolist(), np.bincount(at, minlength=len(pairs)).tolist())))
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], names=["pair", "n"])
 
-@lru_cache(maxsize=2)
-def _id_texts(width: int) -> tuple[pa.Array, int]:
-    """All ids below ``width`` with each of the characters that may follow."""
-    return pa.array([f"{i}{after}" for after in (",", "|", ";", "") for i in range(width)], pa.large_string()), width
+    return linked.select("n_links", "links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def describe_alignment(aligned: DataFrame) -> DataFrame:
-    """Figures of each aligned document: its tokens, groups and links, how many links are the
-    most frequent in the corpus for their B token, the links' counts, and a digest of the groups."""
-    spark = aligned.sparkSession
-    known = count_links(aligned).orderBy("pair").toArrow()  # bounded by the vocabularies, see above
+def describe_alignment(linked: DataFrame) -> DataFrame:
+    """Figures of each linked document: its tokens, groups and links, how many links are the
+    most frequent in the corpus for their B token, the links' counts, and the digest of its groups."""
+    known = count_links(linked).orderBy("pair").toArrow()  # bounded by the vocabularies, see above
     pairs, counts = known.column("pair").to_numpy(), known.column("n").to_numpy()
-    highest = np.zeros(1 + int((pairs & 0xFFFFFFFF).max(initial=0)), dtype=np.int64)
-    np.maximum.at(highest, pairs & 0xFFFFFFFF, counts)
-    shared = spark.sparkContext.broadcast((pairs, counts, counts == highest[pairs & 0xFFFFFFFF]))
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    b_ids = pairs & 0xFFFFFFFF
+    highest = np.zeros(1 + int(b_ids.max(initial=0)), dtype=np.int64)
+    np.maximum.at(highest, b_ids, counts)
+    shared = linked.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[b_ids]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
-        for batch in parts_of(batches, "a_ids"):
-            a_ids, b_ids, a_sizes, b_sizes = _flat(batch)
-            n_a, n_b, groups = (batch.column(name).value_lengths().to_numpy().astype(np.int64) for name in ("a_ids", "b_ids", "a_sizes"))
-            different, at = _linked(a_ids, b_ids, a_sizes, b_sizes)
+        for batch in parts_of(batches, "links"):
+            different, at, n = _pairs(batch)
             at = np.searchsorted(pairs, different)[at]
-            bounds = np.append(0, np.cumsum(groups))
-            total = lambda values: np.diff(np.append(0, np.cumsum(values))[bounds])
-            digests = [sha256(text).hexdigest() if len(text) else "" for text in group_texts(a_ids, b_ids, a_sizes, b_sizes, groups)]
-            figures = [n_a, n_b, groups, groups, total(best[at]), total(counts[at])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(f, pa.int64()) for f in figures), pa.array(digests, pa.string())],
-                                             names=["doc_id", *names, "groups_sha256"])
+            bounds = np.append(0, np.cumsum(n))
+            total = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values))[bounds]), pa.int64())
+            same = {name: batch.column(name) for name in ("doc_id", "n_a", "n_b")}
+            yield pa.RecordBatch.from_pydict(same | {"n_groups": batch.column("n_links"), "n_links": batch.column("n_links"), "n_best": total(best[at]),
+                                                     "count_sum": total(counts[at]), "groups_sha256": batch.column("groups_sha256")})
 
-    return aligned.mapInArrow(run, "doc_id long, " + ", ".join(f"{name} long" for name in names) + ", groups_sha256 string")
+    return linked.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer meet in every document."""
-    folder = os.environ["TOKENIZER_DIR"]
-    documents = read(spark, data_dir, "documents")
-    return describe_alignment(written(align(documents, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")), "aligned"))
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return describe_alignment(written(link_documents(read(spark, data_dir, "documents"), *files), "linked_tokens"))

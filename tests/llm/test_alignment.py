@@ -64,7 +64,7 @@ def test_figures_match_a_plain_merge(docs, files):
         expected.append((i, sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(links),
                          sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links), sha256(spelt.encode()).hexdigest() if groups else ""))
     short = docs.where("text is null or length(text) < 10000")
-    got = alignment.describe_alignment(alignment.align(short, *files)).collect()
+    got = alignment.describe_alignment(alignment.link_documents(short, *files)).collect()
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
@@ -89,4 +89,4 @@ def test_places_in_the_state_do_not_matter():
 
 
 def test_no_documents(docs, files):
-    assert alignment.describe_alignment(alignment.align(docs.limit(0), *files)).count() == 0
+    assert alignment.describe_alignment(alignment.link_documents(docs.limit(0), *files)).count() == 0
