@@ -1,11 +1,15 @@
 """Incremental jobs over arriving files, built on Structured Streaming.
 
 Each stream reads new files with a declared schema, bounded per trigger
-(``maxFilesPerTrigger``), and handles every micro-batch in ``foreachBatch``: it
-writes to folders named by the micro-batch's number. Re-running a micro-batch
-after a failure overwrites only its own folders and ignores them when it looks
-for known keys, and the checkpoint location records which files are done, so a
-stop and restart neither loses nor doubles rows.
+(``maxFilesPerTrigger``). What must be known of earlier rows is Spark's keyed state: one
+entry for each ``po_id``, kept in the state store under the checkpoint location. Keys
+that were stored before the stream began enter the state with its first micro-batch, so
+no micro-batch reads stored tables or earlier keys again.
+
+``foreachBatch`` writes to folders named by the micro-batch's number. Re-running a
+micro-batch after a failure overwrites only its own folders, and the checkpoint location
+records the state and which files are done, so a stop and restart neither loses nor
+doubles rows.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,31 +35,37 @@ def _with_epoch(like: DataFrame) -> T.StructType:
     return T.StructType([*like.schema.fields, T.StructField("epoch", T.LongType())])
 
 
-def _written(spark: SparkSession, base: str, like: DataFrame, below: int | None = None) -> DataFrame:
-    """Rows that micro-batches have written, or only those before number ``below``."""
+def _written(spark: SparkSession, base: str, like: DataFrame) -> DataFrame:
+    """Rows that micro-batches have written."""
     if not exists(spark, base):
         return spark.createDataFrame([], like.schema)
-    rows = spark.read.schema(_with_epoch(like)).parquet(base)
-    return (rows if below is None else rows.where(F.col("epoch") < below)).drop("epoch")
+    return spark.read.schema(_with_epoch(like)).parquet(base).drop("epoch")
 
 
-def _unseen(rows: DataFrame, *stored: DataFrame) -> DataFrame:
-    """Rows whose po_id is in none of the stored tables.
+def _stored_stream(stored: DataFrame, folder: str) -> DataFrame:
+    """Stored rows as a stream that delivers all of them in its first micro-batch. They are written
+    to ``folder`` when the stream first starts; repeated rows do no harm."""
+    spark = stored.sparkSession
+    if not exists(spark, os.path.join(folder, "_SUCCESS")):
+        stored.write.mode("append").parquet(folder)
+    return spark.readStream.schema(stored.schema).parquet(folder)
 
-    Only the stored keys are read. The micro-batch is the small side, so each
-    stored table is first reduced to the keys that the micro-batch asks for.
-    """
-    for table in stored:
-        known = table.select("po_id").join(rows.select("po_id"), "po_id", "left_semi")
-        rows = rows.join(known, "po_id", "left_anti")
-    return rows
 
+def first_rows(arriving: DataFrame, order: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """The first row of each ``po_id`` on a stream, in the micro-batch in which it arrives.
 
-def earliest_per_po(batch: DataFrame, tie_cols=("batch_id",)) -> DataFrame:
-    """First feed row per po_id: earliest received_at, then the tie columns
-    (a window over the rows of one po_id inside one micro-batch)."""
-    w = Window.partitionBy("po_id").orderBy("received_at", *tie_cols)
-    return batch.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    Of the rows of one micro-batch the lowest by ``order`` counts. The columns of ``stored``,
+    a stream of what is known of the keys, are added; they are null for an unknown key. The
+    result is in update mode: a key's state changes whenever it arrives, but only when all its
+    rows came with one micro-batch is it new."""
+    columns, known = arriving.columns, []
+    rows = arriving.select("po_id", F.struct(*columns).alias("row"), F.struct(*order).alias("place"), F.current_timestamp().alias("arrived"))
+    if stored is not None:
+        known = [c for c in stored.columns if c != "po_id"]
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    state = rows.groupBy("po_id").agg(F.min_by("row", "place").alias("row"), F.min("arrived").alias("first"), F.max("arrived").alias("last"),
+                                      *[F.min(c).alias(f"known_{c}") for c in known])
+    return state.where("first = last").select("row.*", *[f"known_{c}" for c in known])
 
 
 def run_order_feed(spark: SparkSession, feed_path: str, stored_orders: DataFrame, out_dir: str,
@@ -67,14 +77,14 @@ def run_order_feed(spark: SparkSession, feed_path: str, stored_orders: DataFrame
     reads them together with the stored ones. Returns the appended rows so far.
     """
     appended_dir = os.path.join(out_dir, "appended")
-    feed = spark.createDataFrame([], SCHEMAS["po_feed"])
+    known = _stored_stream(stored_orders.select("po_id", F.lit(True).alias("stored")), os.path.join(out_dir, "stored_keys"))
+    new = first_rows(_arriving(spark, feed_path, SCHEMAS["po_feed"], files_per_trigger), ["received_at", "batch_id"], known)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = _unseen(earliest_per_po(batch), stored_orders, _written(spark, appended_dir, feed, epoch))
-        new.write.mode("overwrite").parquet(_folder(appended_dir, epoch))
+        batch.where("known_stored IS NULL").drop("known_stored").write.mode("overwrite").parquet(_folder(appended_dir, epoch))
 
-    _run(spark, feed_path, SCHEMAS["po_feed"], handle, checkpoint, files_per_trigger, stop_after)
-    return _written(spark, appended_dir, feed)
+    _run(new, handle, checkpoint, stop_after)
+    return _written(spark, appended_dir, spark.createDataFrame([], SCHEMAS["po_feed"]))
 
 
 def orders_with_feed(stored_orders: DataFrame, out_dir: str) -> DataFrame:
@@ -89,23 +99,20 @@ def run_feed_spend(spark: SparkSession, feed_path: str, out_dir: str, checkpoint
     """Running spend and order count per (supplier_id, order month) over new po_ids of
     the feed: each po_id counts once with its earliest row (then lowest batch_id,
     then lowest order cost). Each micro-batch adds its orders to the totals of the
-    one before and writes the new totals."""
-    counted_dir, totals_dir = os.path.join(out_dir, "counted"), os.path.join(out_dir, "totals")
-    keys = spark.createDataFrame([], "po_id string")
+    one before, a row for each supplier and month, and writes the new totals."""
+    totals_dir = os.path.join(out_dir, "totals")
     totals = spark.createDataFrame([], "supplier_id string, order_month string, orders bigint, spend double")
+    new = first_rows(_arriving(spark, feed_path, SCHEMAS["po_feed"], files_per_trigger), ["received_at", "batch_id", "order_cost"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = _unseen(earliest_per_po(batch, ("batch_id", "order_cost")), _written(spark, counted_dir, keys, epoch))
-        new.select("po_id", "supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"), "order_cost") \
-            .write.mode("overwrite").parquet(_folder(counted_dir, epoch))
-        added = spark.read.parquet(_folder(counted_dir, epoch)).select(
-            "supplier_id", "order_month", F.lit(1).cast("bigint").alias("orders"), F.col("order_cost").alias("spend"))
+        added = batch.select("supplier_id", F.date_format("order_date", "yyyy-MM").alias("order_month"),
+                             F.lit(1).cast("bigint").alias("orders"), F.col("order_cost").alias("spend"))
         if epoch > 0:
             added = added.unionByName(spark.read.schema(totals.schema).parquet(_folder(totals_dir, epoch - 1)))
         added.groupBy("supplier_id", "order_month").agg(F.sum("orders").alias("orders"), F.sum("spend").alias("spend")) \
             .write.mode("overwrite").parquet(_folder(totals_dir, epoch))
 
-    _run(spark, feed_path, SCHEMAS["po_feed"], handle, checkpoint, files_per_trigger, stop_after)
+    _run(new, handle, checkpoint, stop_after)
     if not exists(spark, totals_dir):
         return totals
     last = spark.read.schema(_with_epoch(totals)).parquet(totals_dir)
@@ -115,23 +122,22 @@ def run_feed_spend(spark: SparkSession, feed_path: str, out_dir: str, checkpoint
 def run_delivery_sla(spark: SparkSession, deliveries_path: str, orders: DataFrame, out_dir: str,
                      checkpoint: str, files_per_trigger: int = 1, stop_after: int | None = None) -> DataFrame:
     """On-time and defect percentages per supplier over arriving deliveries; each
-    po_id counts once, matched to its order's supplier, unmatched deliveries dropped."""
-    counted_dir = os.path.join(out_dir, "counted")
-    counted = spark.createDataFrame([], "po_id string, supplier_id string, is_late int, has_defect int")
+    po_id counts once, matched to its order's supplier, unmatched deliveries dropped.
+    Each micro-batch writes its own counts per supplier."""
+    counts_dir = os.path.join(out_dir, "counts")
+    counts = spark.createDataFrame([], "supplier_id string, deliveries bigint, on_time bigint, defects bigint")
+    known = _stored_stream(orders.select("po_id", "supplier_id"), os.path.join(out_dir, "suppliers"))
+    new = first_rows(_arriving(spark, deliveries_path, SCHEMAS["deliveries"], files_per_trigger), ["delivery_date", "is_late", "has_defect"], known)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        first = batch.dropDuplicates(["po_id"]).select("po_id", "is_late", "has_defect")
-        new = _unseen(first, _written(spark, counted_dir, counted, epoch))
-        suppliers = (orders.select("po_id", "supplier_id").join(new.select("po_id"), "po_id", "left_semi")
-                     .groupBy("po_id").agg(F.min("supplier_id").alias("supplier_id")))
-        new.join(suppliers, "po_id").select(*counted.columns).write.mode("overwrite").parquet(_folder(counted_dir, epoch))
+        (batch.where("known_supplier_id IS NOT NULL").groupBy(F.col("known_supplier_id").alias("supplier_id"))
+         .agg(F.count(F.lit(1)).alias("deliveries"), F.count(F.when(F.col("is_late") == 0, 1)).alias("on_time"),
+              F.count(F.when(F.col("has_defect") == 1, 1)).alias("defects")).write.mode("overwrite").parquet(_folder(counts_dir, epoch)))
 
-    _run(spark, deliveries_path, SCHEMAS["deliveries"], handle, checkpoint, files_per_trigger, stop_after)
-    n = F.count(F.lit(1))
-    return _written(spark, counted_dir, counted).groupBy("supplier_id").agg(
-        n.alias("deliveries"),
-        (100.0 * F.count(F.when(F.col("is_late") == 0, 1)) / n).alias("on_time_pct"),
-        (100.0 * F.count(F.when(F.col("has_defect") == 1, 1)) / n).alias("defect_rate_pct"))
+    _run(new, handle, checkpoint, stop_after)
+    n = F.sum("deliveries")
+    return _written(spark, counts_dir, counts).groupBy("supplier_id").agg(
+        n.alias("deliveries"), (100.0 * F.sum("on_time") / n).alias("on_time_pct"), (100.0 * F.sum("defects") / n).alias("defect_rate_pct"))
 
 
 def with_reasons(feed: DataFrame, products: DataFrame, suppliers: DataFrame, factor: float = 10.0) -> DataFrame:
@@ -161,17 +167,19 @@ def run_quality_gate(spark: SparkSession, feed_path: str, products: DataFrame, s
             .write.mode("overwrite").parquet(_folder(counts_dir, epoch))
         judged.unpersist()
 
-    _run(spark, feed_path, SCHEMAS["po_feed"], handle, checkpoint, files_per_trigger, stop_after)
+    _run(_arriving(spark, feed_path, SCHEMAS["po_feed"], files_per_trigger), handle, checkpoint, stop_after)
     return _written(spark, bad_dir, spark.createDataFrame([], SCHEMAS["po_feed"]).withColumn("reasons", F.lit("")))
 
 
-def _run(spark, path, schema, handle, checkpoint, files_per_trigger, stop_after):
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+def _arriving(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
     if path.endswith(".parquet") and not any(ch in path for ch in "*?["):
         # A single file is streamed through a glob that matches only itself.
         path = path[:-1] + "[" + path[-1] + "]"
-    stream = reader.parquet(path)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
+
+def _run(stream: DataFrame, handle, checkpoint: str, stop_after: int | None) -> None:
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     if stop_after is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

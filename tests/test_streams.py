@@ -61,6 +61,29 @@ def test_feed_spend_survives_restart(spark, sf001, feed_files):
     assert len([d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("epoch=")]) == 4
 
 
+def test_delivery_sla_survives_restart(spark, sf001):
+    src = tempfile.mkdtemp(prefix="deliveries-")
+    deliveries = spark.read.parquet(os.path.join(sf001, "deliveries.parquet"))
+    for i in range(3):  # copies of a delivery arrive in another file than the first
+        deliveries.where(F.abs(F.hash("po_id")) % 4 != i).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    orders = spark.read.parquet(os.path.join(sf001, "purchase_orders.parquet"))
+    _, sla = stopped_and_resumed(feeds.run_delivery_sla, spark, os.path.join(src, "*"), orders)
+    assert_same(sla, sj.DELIVERY_SLA_STREAM_SQL, sf001)
+
+
+def test_first_rows_come_with_their_first_micro_batch(spark):
+    """Rows made up for the test: 'a' was stored, 'b' comes twice in one file and again later."""
+    src, out = tempfile.mkdtemp(prefix="rows-"), tempfile.mkdtemp(prefix="out-")
+    schema = "po_id string, at int"
+    for n, rows in enumerate([[("a", 1), ("b", 3), ("b", 2)], [("b", 1), ("c", 5), (None, 7)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"part{n}"))
+    stored = feeds._stored_stream(spark.createDataFrame([("a", "mine"), ("a", "mine")], "po_id string, mark string"), os.path.join(out, "stored"))
+    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    seen = []
+    feeds._run(feeds.first_rows(arriving, ["at"], stored), lambda batch, epoch: seen.extend((epoch, *r) for r in batch.collect()), os.path.join(out, "progress"), None)
+    assert sorted(seen, key=str) == [(0, "a", 1, "mine"), (0, "b", 2, None), (1, "c", 5, None), (1, None, 7, None)]
+
+
 def test_quality_gate_survives_restart(spark, sf001, feed_files):
     products, suppliers = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("products", "suppliers"))
     out, bad = stopped_and_resumed(feeds.run_quality_gate, spark, feed_files, products, suppliers)
