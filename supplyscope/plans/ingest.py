@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.views import order_view
+from ..operators.views import order_view, view_of
 from ..session import checkpoint_dir
-from ..sources import store
+from ..sources import layout, store
 from ..sources.tables import (CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS,
                               load)
 from .portfolio import DISTINCT_CTE
@@ -202,6 +202,14 @@ def store_build(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return store.build_store(spark, data_dir, store_dir)
 
 
+def stored_order_view(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store orders and deliveries in buckets by order, and join the order view from there:
+    each order with its supplier, product and delivery, without another shuffle of the two."""
+    store_dir = store_dir or work_dir(spark, "joined_store")
+    layout.store_for_joins(spark, data_dir, store_dir)
+    return view_of(layout.stored_tables(spark, data_dir, store_dir))
+
+
 def row_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Row counts per table (repeats included), also written as a JSON manifest."""
     t = load(spark, data_dir)

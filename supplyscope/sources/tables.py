@@ -136,5 +136,9 @@ class Tables:
         return self._cache["_delivered"]
 
 
+#: By application and data folder: distinct orders and deliveries that are stored ready for their joins.
+LAID_OUT: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
 def load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tables:
-    return Tables(spark, data_dir, fmt)
+    return Tables(spark, data_dir, fmt, dict(LAID_OUT.get((spark.sparkContext.applicationId, data_dir), {})))
