@@ -129,11 +129,14 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def approx_supplier_breadth(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact distinct orders and approximate distinct products and buyers per supplier."""
-    t = load(spark, data_dir)
-    return t.purchase_orders.groupBy("supplier_id").agg(
-        F.countDistinct("po_id").alias("n_orders"),
+    orders = load(spark, data_dir).purchase_orders
+    # Counted apart: an exact distinct count beside sketches would keep two sketches for every order.
+    exact = orders.select("supplier_id", "po_id").distinct().groupBy("supplier_id").agg(F.count("po_id").alias("n_orders"))
+    sketched = orders.groupBy(F.col("supplier_id").alias("_supplier")).agg(
         F.approx_count_distinct("product_id", rsd).alias("approx_products"),
         F.approx_count_distinct("buyer_name", rsd).alias("approx_buyers"))
+    return (exact.join(sketched, F.col("supplier_id").eqNullSafe(F.col("_supplier")))
+            .select("supplier_id", "n_orders", "approx_products", "approx_buyers"))
 
 
 def supplier_spend_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
