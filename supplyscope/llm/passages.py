@@ -23,7 +23,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import id_or_last, read, written
@@ -68,12 +68,11 @@ def anchors(words: np.ndarray, min_words: int) -> np.ndarray:
     return least
 
 
-def repeatable(found: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct anchors of a text, and whether each occurs at several places in it."""
-    start = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, dtype=int)
-    long = np.diff(np.append(start, len(found))) > min_words // 2 + 1  # more passages than one place can be the anchor of
-    distinct, at, places = np.unique(found[start], return_inverse=True, return_counts=True)
-    return distinct, (places > 1) | (np.bincount(at, long, len(distinct)) > 0)
+def repeatable(found: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors of a text, and whether a passage of each occurs again in the same text."""
+    distinct, ordered = np.unique(found), np.sort(whole)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    return distinct, np.isin(distinct, found[np.isin(whole, again)]) if len(again) else np.zeros(len(distinct), dtype=bool)
 
 
 def places_of(text: str, begins: np.ndarray, min_words: int) -> list[dict]:
@@ -102,7 +101,8 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
     def list_anchors(batches):
         hashes = WordHashes()
         for batch in batches:
-            found = [repeatable(anchors(hashes.of(t), min_words), min_words) for t in batch.column("text").to_pylist()]
+            words = map(hashes.of, batch.column("text").to_pylist())
+            found = [repeatable(anchors(w, min_words), run_hashes(w, min_words)) for w in words]
             row = pa.array(np.repeat(np.arange(len(found)), [len(a) for a, _ in found]), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("text_hash").take(row), signed([a for a, _ in found]),
                                               pa.array(np.concatenate([s for _, s in found] or [np.zeros(0, dtype=bool)]))], names=["id", "text_hash", "anchor", "several"])
@@ -125,11 +125,11 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
     listed = written(keyed.mapInArrow(list_anchors, "id long, text_hash long, anchor long, several boolean"), "anchors")
     again = written(listed.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several")).where("n > 1 or several").select("anchor"), "anchors_again")
     wanted = listed.join(again, "anchor").groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
-    passages = written(keyed.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "anchors")
-                       .mapInArrow(list_passages, "id long, text_hash long, at int, anchor long, whole long"), "passages")
-    place = F.struct("id", "text_hash", "at")
-    first = written(passages.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last"), "first_places")
-    repeated = (passages.join(first, ["anchor", "whole"]).where(place != F.col("first"))
+    passages = (keyed.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "anchors")
+                .mapInArrow(list_passages, "id long, text_hash long, at int, anchor long, whole long"))
+    # One exchange, and a sorted pass that holds no group in memory: equal places, of repeated rows, are all the first.
+    order = Window.partitionBy("anchor", "whole").orderBy("id", "text_hash", "at")
+    repeated = (passages.withColumn("rank", F.rank().over(order)).where("rank > 1")
                 .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_list("at").alias("__begins")))
 
     rest = [c for c in documents.columns if c not in ("text", "removed")]

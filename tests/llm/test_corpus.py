@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import defaultdict
 from zlib import crc32
 
@@ -120,6 +121,13 @@ def test_repeated_passage_is_cut_wherever_lines_break(spark):
     assert [(p.start, p.length) for p in rows[2].removed] == [(14, len(broken))]
 
 
+@pytest.mark.parametrize("rounds", [12, 13, 14, 18, 30])
+def test_words_that_repeat_without_a_break_stay_once(spark, rounds):
+    text = " ".join(["so it goes on"] * rounds)
+    row = passages.without_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.text.strip() == (text if rounds < 14 else "so it goes on")
+
+
 def test_toxic_sentence_is_found():
     texts = ["The day was fine. You are a %s person. We left." % ("vile" if i % 2 else "kind") for i in range(200)]  # made up for the test
     model = toxicity.fit_sentence_model(texts, np.arange(200) % 2)
@@ -175,6 +183,34 @@ def test_title_and_lead_beside_the_text_stay(around):
     assert pages.article(page, ()) == pages.article(page, ("body", around, "div.text")) == f"Title\nWhat it is about.\n{LONG}"
 
 
+BESIDE = [  # parts of an article, as blogs mark them up, and whether they are text of it
+    ("<header class='entry-header'><h1>A title</h1><p>And a lead.</p></header>", "A title\nAnd a lead."),
+    ("<div class='article-header'><h1>A title</h1></div>", "A title"),
+    ("<div class='market share'><p>It sells half of all there is.</p></div>", "It sells half of all there is."),
+    ("<p><a href=x>The whole report is here</a></p>", "The whole report is here"),
+    ("<ol class=commentlist><li>I disagree with all of this.</li></ol>", ""),
+    ("<div class='share'><a href=x>One</a> <a href=y>Two</a></div>", ""),
+    ("<div class='newsletter-signup'><p>Get it by mail.</p></div>", ""),
+    ("<ul><li><a href=x>One</a></li><li><a href=y>Two</a></li></ul>", ""),
+    ("<p title='unclosed>Still text.</p>", "Still text."),
+]
+
+
+@pytest.mark.parametrize("part,text", BESIDE)
+def test_parts_of_an_article(part, text):
+    page = f"<body><nav>Home</nav><main>{part}<div class=text><p>{LONG}</p></div></main></body>"
+    if "article-header" in part:
+        page = page.replace("main>", "div>")
+    for path in ((), ("body", "main", "div.text")):
+        assert pages.article(page, path) == f"{text}\n{LONG}".strip()
+
+
+def test_deep_nesting_takes_no_time():
+    started = time.perf_counter()
+    assert pages.article("<div>word" * 20_000, ("div",)).count("word") == 20_000 and pages.article("<ul><li>word" * 20_000, ())
+    assert time.perf_counter() - started < 10
+
+
 def test_quality_shrinks_small_sites(spark, docs):
     rows = np.array([quality.statistics("Plain words make a sentence." if i % 2 else "a | b | c | d") for i in range(60)])
     assert (quality.log_odds(rows, quality.fit(rows, np.arange(60) % 2)) > 0).tolist() == [bool(i % 2) for i in range(60)]
