@@ -118,23 +118,22 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
                 anchor.append(own[begins[-1]])
                 whole.append(run_hashes(words, min_words)[begins[-1]])
             row = pa.array(np.repeat(np.arange(len(begins)), list(map(len, begins))), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("text_hash").take(row), pa.array(np.concatenate(begins or [[]]).astype(np.int32)),
-                                              signed(anchor), signed(whole)], names=["id", "text_hash", "at", "anchor", "whole"])
+            yield pa.RecordBatch.from_arrays([batch.column("__id").take(row), batch.column("__hash").take(row), pa.array(np.concatenate(begins or [[]]).astype(np.int32)),
+                                              signed(anchor), signed(whole)], names=["__id", "__hash", "at", "anchor", "whole"])
 
     keyed = documents.select(id_or_last().alias("id"), F.xxhash64("text").alias("text_hash"), "text").where(F.length("text") > 0)
     listed = written(keyed.mapInArrow(list_anchors, "id long, text_hash long, anchor long, several boolean"), "anchors")
     again = written(listed.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several")).where("n > 1 or several").select("anchor"), "anchors_again")
-    wanted = listed.join(again, "anchor").groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
-    passages = (keyed.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "anchors")
-                .mapInArrow(list_passages, "id long, text_hash long, at int, anchor long, whole long"))
-    # One exchange, and a sorted pass that holds no group in memory: equal places, of repeated rows, are all the first.
-    order = Window.partitionBy("anchor", "whole").orderBy("id", "text_hash", "at")
-    repeated = (passages.withColumn("rank", F.rank().over(order)).where("rank > 1")
-                .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_list("at").alias("__begins")))
-
+    occurrence = ["__id", "__hash"]
+    wanted = listed.join(again, "anchor").groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_set("anchor").alias("anchors"))
+    # Texts are dealt out once: the search for passages and the cutting read the same exchange.
     rest = [c for c in documents.columns if c not in ("text", "removed")]
-    joined = (documents.select(*rest, "text", id_or_last().alias("__id"), F.xxhash64("text").alias("__hash"))
-              .join(repeated, ["__id", "__hash"], "left").select(*rest, "text", "__begins"))
+    dealt = documents.select(*rest, "text", id_or_last().alias("__id"), F.xxhash64("text").alias("__hash")).repartition(*occurrence)
+    passages = dealt.join(wanted, occurrence).mapInArrow(list_passages, "__id long, __hash long, at int, anchor long, whole long")
+    # A sorted pass that holds no group in memory: equal places, of repeated rows, are all the first.
+    order = Window.partitionBy("anchor", "whole").orderBy(*occurrence, "at")
+    repeated = passages.withColumn("rank", F.rank().over(order)).where("rank > 1").groupBy(*occurrence).agg(F.collect_list("at").alias("__begins"))
+    joined = dealt.join(repeated, occurrence, "left").select(*rest, "text", "__begins")
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
     def cut(batches):
