@@ -75,6 +75,19 @@ def repeatable(found: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, np.isin(distinct, found[np.isin(whole, again)]) if len(again) else np.zeros(len(distinct), dtype=bool)
 
 
+def repeated_here(occurrence: list[np.ndarray], at: np.ndarray, passage: list[np.ndarray]) -> np.ndarray:
+    """Which places hold a passage that has a smaller place (occurrence, at) among these already."""
+    order = np.lexsort([at, *reversed(occurrence), *passage])
+    differs = lambda columns: np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0)
+    if not len(order):
+        return np.zeros(0, dtype=bool)
+    starts = np.append(True, differs(passage))
+    number = np.cumsum(np.append(True, differs([*passage, *occurrence, at])))  # of the different places
+    out = np.empty(len(order), dtype=bool)
+    out[order] = number > number[starts][np.cumsum(starts) - 1]
+    return out
+
+
 def places_of(text: str, begins: np.ndarray, min_words: int) -> list[dict]:
     """Where the passages that begin at these words lie in the text, joined where they touch."""
     at = np.unique(begins)
@@ -118,8 +131,13 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
                 anchor.append(own[begins[-1]])
                 whole.append(run_hashes(words, min_words)[begins[-1]])
             row = pa.array(np.repeat(np.arange(len(begins)), list(map(len, begins))), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("__id").take(row), batch.column("__hash").take(row), pa.array(np.concatenate(begins or [[]]).astype(np.int32)),
-                                              signed(anchor), signed(whole)], names=["__id", "__hash", "at", "anchor", "whole"])
+            ids, hashed = (batch.column(c).take(row) for c in ("__id", "__hash"))
+            at, *passage = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (begins, anchor, whole))
+            known = repeated_here([ids.to_numpy(), hashed.to_numpy()], at, passage)
+            # These need no comparison with other documents: a number of their own spreads them over all tasks.
+            apart = np.where(known, np.arange(1, len(known) + 1), 0)
+            yield pa.RecordBatch.from_arrays([ids, hashed, pa.array(at.astype(np.int32)), signed(anchor), signed(whole), pa.array(apart.astype(np.int32))],
+                                             names=["__id", "__hash", "at", "anchor", "whole", "apart"])
 
     keyed = documents.select(id_or_last().alias("id"), F.xxhash64("text").alias("text_hash"), "text").where(F.length("text") > 0)
     listed = written(keyed.mapInArrow(list_anchors, "id long, text_hash long, anchor long, several boolean"), "anchors")
@@ -129,10 +147,10 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
     # Texts are dealt out once: the search for passages and the cutting read the same exchange.
     rest = [c for c in documents.columns if c not in ("text", "removed")]
     dealt = documents.select(*rest, "text", id_or_last().alias("__id"), F.xxhash64("text").alias("__hash")).repartition(*occurrence)
-    passages = dealt.join(wanted, occurrence).mapInArrow(list_passages, "__id long, __hash long, at int, anchor long, whole long")
+    passages = dealt.join(wanted, occurrence).mapInArrow(list_passages, "__id long, __hash long, at int, anchor long, whole long, apart int")
     # A sorted pass that holds no group in memory: equal places, of repeated rows, are all the first.
-    order = Window.partitionBy("anchor", "whole").orderBy(*occurrence, "at")
-    repeated = passages.withColumn("rank", F.rank().over(order)).where("rank > 1").groupBy(*occurrence).agg(F.collect_list("at").alias("__begins"))
+    order = Window.partitionBy("anchor", "whole", "apart").orderBy(*occurrence, "at")
+    repeated = passages.withColumn("rank", F.rank().over(order)).where("rank > 1 or apart > 0").groupBy(*occurrence).agg(F.collect_list("at").alias("__begins"))
     joined = dealt.join(repeated, occurrence, "left").select(*rest, "text", "__begins")
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 

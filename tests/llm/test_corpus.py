@@ -183,6 +183,11 @@ def test_title_and_lead_beside_the_text_stay(around):
     assert pages.article(page, ()) == pages.article(page, ("body", around, "div.text")) == f"Title\nWhat it is about.\n{LONG}"
 
 
+def test_places_that_a_smaller_one_precedes():
+    ids, hashed, at, anchor, whole = np.array([(2, 1, 5, 7, 8), (1, 9, 3, 7, 8), (1, 9, 3, 7, 8), (1, 9, 4, 7, 8), (0, 0, 0, 7, 9), (3, 0, 0, 6, 8)]).T
+    assert passages.repeated_here([ids, hashed], at, [anchor, whole]).tolist() == [True, False, False, True, False, False]
+
+
 BESIDE = [  # parts of an article, as blogs mark them up, and whether they are text of it
     ("<header class='entry-header'><h1>A title</h1><p>And a lead.</p></header>", "A title\nAnd a lead."),
     ("<div class='article-header'><h1>A title</h1></div>", "A title"),
