@@ -11,6 +11,7 @@ from ..functions.expr import null_safe_key
 from ..operators import encoding as enc
 from ..operators import features as ft
 from ..operators.ordered import global_position
+from ..operators.transfers import best_transfers
 from ..sources.tables import load
 from .features_jobs import CATEGORICAL, FEATURES
 
@@ -113,6 +114,34 @@ SELECT src_id, tgt_id, i, vol AS volume,
 FROM k2"""
 
 
+def reallocation_plan(spark: SparkSession, data_dir: str, growth: float = 0.3) -> DataFrame:
+    """One plan for all suppliers: how many orders to move from each primary to its secondary supplier.
+
+    The plan earns the most money while no supplier ends with more than ``growth`` of its
+    orders on top; a supplier may pass orders of its own on to make room.
+    """
+    t = load(spark, data_dir)
+    own = t.products.select("product_id", F.col("primary_supplier_id").alias("src_id"), F.col("secondary_supplier_id").alias("tgt_id"))
+    placed = (t.orders.select("product_id", F.col("supplier_id").alias("src_id")).groupBy("product_id", "src_id").count()
+              .join(own, ["product_id", "src_id"]).groupBy("src_id", "tgt_id").agg(F.sum("count").alias("available")))
+    dearer = F.when(F.col("s_avg_unit_price") <= 0, 0.0).otherwise(
+        (F.col("t_avg_unit_price") - F.col("s_avg_unit_price")) / F.col("s_avg_unit_price"))
+    gain = COST_FN * (F.col("s_late_rate") - F.col("t_late_rate")) - (F.col("s_avg_po_value") + F.col("t_avg_po_value")) / 2.0 * dearer
+    pairs = (_with_pair_stats(t).select("src_id", "tgt_id", gain.alias("gain")).join(placed, ["src_id", "tgt_id"], "left")
+             .withColumn("available", F.coalesce("available", F.lit(0))))
+    limits = reallocation_stats(t).select("supplier_id", F.floor(growth * F.col("total_pos")).alias("room"))
+    return best_transfers(pairs, limits).select("src_id", "tgt_id", F.col("available").alias("available_orders"),
+                                                F.col("gain").alias("benefit_per_order"), F.col("moved").alias("moved_orders"))
+
+
+REALLOCATION_PAIRS_SQL = REALLOCATION_SQL_CTE + """,
+a AS (SELECT p.primary_supplier_id AS src_id, p.secondary_supplier_id AS tgt_id, count(*) AS n
+      FROM o JOIN products p ON o.product_id = p.product_id AND o.supplier_id = p.primary_supplier_id GROUP BY 1, 2)
+SELECT j.src_id, j.tgt_id, coalesce(a.n, 0) AS available_orders,
+       50000.0 * (sl - tl) - (so + tc) / 2.0 * CASE WHEN sp <= 0 THEN 0.0 ELSE (tp - sp) / sp END AS benefit_per_order
+FROM j LEFT JOIN a ON j.src_id = a.src_id AND j.tgt_id = a.tgt_id"""
+
+
 # ---------------------------------------------------------------- approximate statistics, quartiles
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
