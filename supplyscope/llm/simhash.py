@@ -33,6 +33,8 @@ from .components import connected_components
 BLOCKS = (range(0, 22), range(22, 43), range(43, 64))
 #: Shingles whose bits are counted at a time.
 COUNTED = 200_000
+#: Bytes of variants that one task verifies, about.
+SHARD_BYTES = 64_000_000
 _TOP = np.uint64(1 << 63)
 
 
@@ -111,9 +113,9 @@ def _spanning_links(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarra
 
 def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """(a, b): links between distinct fingerprints, enough to connect all within the radius."""
-    shards = shard_count(prints.sparkSession)
     masks = variant_masks(radius)
     each = sum(len(flips) for _, flips in masks)
+    shards = max(shard_count(prints.sparkSession), -(-prints.count() * each * 16 // SHARD_BYTES))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,15 +18,18 @@ labels of both kinds every score is 0.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read
+from .common import read, written
 
 SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGE = " \t\r\f\v,;:()[]{}<>\"'*#%&$|-_=+/\\"
@@ -56,56 +59,52 @@ def sentences(text: str | None) -> list[str]:
     return [s for s in SENTENCE_END.split(text or "") if s.strip()]
 
 
-def fit_sentence_model(texts: list[str], toxic: np.ndarray, steps: int = 400, l2: float = 1e-3) -> SentenceModel:
-    """Fit the noisy-or of sentence scores to document labels by gradient descent (Adam)."""
-    y = np.asarray(toxic, dtype=float)
-    if not len(y) or y.min() == y.max():
-        return SentenceModel()
-    ids: dict[str, int] = {}
-    known: dict[str, tuple[int, ...]] = {}
-
-    def features(word: str) -> tuple[int, ...]:
-        if word not in known:
-            known[word] = tuple(ids.setdefault(f, len(ids)) for f in word_features(word))
-        return known[word]
-
-    split = [[s.split() for s in sentences(t)] for t in texts]
-    seen = [np.unique(np.fromiter((f for w in {w for s in doc for w in s} for f in features(w)), dtype=np.int64))
-            for doc in split]
-    n1, n0 = y.sum(), len(y) - y.sum()
-    c1 = np.bincount(np.concatenate([s for s, t in zip(seen, y) if t]), minlength=len(ids))
-    c0 = np.bincount(np.concatenate([s for s, t in zip(seen, y) if not t]), minlength=len(ids))
-    pooled = (c1 + c0 + 1) / (n1 + n0 + 2)
-    z = (c1 / n1 - c0 / n0) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0))
-    column = np.full(len(ids), -1)
-    kept = np.flatnonzero((np.abs(z) >= LEAST_Z) & (c1 + c0 >= 3))
-    column[kept] = np.arange(len(kept))
-
-    telling = {w: c for w, fs in known.items() if (c := [int(column[f]) for f in fs if column[f] >= 0])}
-    doc_of, rows, cols, n = [], [], [], 0
-    for i, doc in enumerate(split):
-        for sentence in doc:
-            for word in sentence:
-                if word in telling:
-                    cols += telling[word]
-                    rows += [n] * len(telling[word])
-            doc_of.append(i)
-            n += 1
-    doc_of, rows, cols = np.array(doc_of, dtype=np.int64), np.array(rows, dtype=np.int64), np.array(cols, dtype=np.int64)
-    theta = np.zeros(len(kept))
+def document_features(text: str | None) -> set[str]:
+    return {f for word in {w for s in sentences(text) for w in s.split()} for f in word_features(word)}
+
+
+def telling(toxic, clean, n_toxic: int, n_clean: int):
+    """Whether a feature's rates in toxic and clean documents differ enough; its counts are numbers or columns."""
+    pooled = (toxic + clean + 1) / (n_toxic + n_clean + 2)
+    apart = toxic / n_toxic - clean / n_clean
+    return (apart * apart >= LEAST_Z**2 * pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean)) & (toxic + clean >= 3)
+
+
+def sentence_counter(features: list[str]) -> Callable[[str | None], tuple[list[int], list[int], list[int]]]:
+    """A function that sums a text up: how often each kind of sentence occurs, the number of telling
+    features in it, and their places in ``features``. Sentences with the same ones are of one kind."""
+    place = {f: i for i, f in enumerate(features)}
+    of_word = lru_cache(WORDS_KEPT)(lambda word: [place[f] for f in word_features(word) if f in place])
+
+    def count(text: str | None) -> tuple[list[int], list[int], list[int]]:
+        kinds = Counter(tuple(sorted(i for word in s.split() for i in of_word(word))) for s in sentences(text))
+        return list(kinds.values()), [len(k) for k in kinds], [i for k in kinds for i in k]
+
+    return count
+
+
+def fit_weights(features: list[str], counted: pa.Table, steps: int = 400, l2: float = 1e-3) -> SentenceModel:
+    """Fit the noisy-or of sentence scores to document labels by gradient descent (Adam).
+
+    ``counted`` has a row for each document: its label ``toxic`` and the lists of ``sentence_counter``.
+    """
+    flat = lambda name: counted.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    y, times, sizes, cols = counted.column("toxic").to_numpy().astype(float), flat("times"), flat("sizes"), flat("features")
+    doc_of = np.repeat(np.arange(len(y)), pc.list_value_length(counted.column("times")).to_numpy())
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    theta = np.zeros(len(features))
     m, v = np.zeros_like(theta), np.zeros_like(theta)
-    share = np.where(y > 0, 0.5 / n1, 0.5 / n0)
+    share = np.where(y > 0, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     for step in range(1, steps + 1):
-        score = NEUTRAL + np.bincount(rows, weights=theta[cols], minlength=n)
+        score = NEUTRAL + np.bincount(rows, weights=theta[cols], minlength=len(sizes))
         p = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        evidence = LEAK + np.bincount(doc_of, weights=np.logaddexp(0, score), minlength=len(y))
+        evidence = LEAK + np.bincount(doc_of, weights=times * np.logaddexp(0, score), minlength=len(y))
         slope = share * ((1 - y) - y / np.expm1(np.minimum(evidence, 50)))
-        g = slope[doc_of] * p
-        grad = np.bincount(cols, weights=g[rows], minlength=len(kept)) + l2 * theta / (len(theta) + 1)
+        g = slope[doc_of] * times * p
+        grad = np.bincount(cols, weights=g[rows], minlength=len(theta)) + l2 * theta / (len(theta) + 1)
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad * grad
         theta -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    names = list(ids)
-    return SentenceModel(NEUTRAL, {names[f]: float(w) for f, w in zip(kept, theta)})
+    return SentenceModel(NEUTRAL, dict(zip(features, theta.tolist())))
 
 
 class SentenceScorer:
@@ -146,13 +145,43 @@ def offending(scorer: SentenceScorer, text: str | None, threshold: float) -> lis
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> SentenceModel:
     """Fit the model to at most ``rows_per_class`` toxic and as many clean documents,
-    taken in the order of a hash of their ids."""
+    taken in the order of a hash of their ids.
+
+    Tasks read the texts; the driver only gets the telling features and how often each kind of sentence occurs.
+    """
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     of = lambda toxic: marked.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
-    chosen = of(1).unionByName(of(0))
+    chosen = of(1).unionByName(of(0)).withColumn("toxic", F.col("toxic").cast("int"))
     sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").collect())  # two texts per id at most count once
-    return fit_sentence_model([r.text for r in sample], np.array([r.toxic for r in sample]))
+              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))  # two texts per id at most count once
+    return fit_sentence_model(written(sample, "toxicity_sample"))
+
+
+def fit_sentence_model(sample: DataFrame) -> SentenceModel:
+    """Fit to all rows of a table (doc_id, toxic, text), which is read twice."""
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter((f, t) for text, t in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()) for f in document_features(text))
+            yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32()),
+                                              pa.array(list(found.values()), pa.int64())], names=["feature", "toxic", "n"])
+
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return SentenceModel()
+    of = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
+    counts = sample.select("text", "toxic").mapInArrow(features, "feature string, toxic int, n long").groupBy("feature").agg(of(1).alias("toxic"), of(0).alias("clean"))
+    kept = [r.feature for r in counts.where(telling(F.col("toxic"), F.col("clean"), sizes[1], sizes[0])).orderBy("feature").select("feature").collect()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = sentence_counter(kept)
+        for batch in batches:
+            lists = list(zip(*map(counted, batch.column("text").to_pylist()))) or [[], [], []]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *[pa.array(c, pa.list_(pa.int32())) for c in lists]],
+                                             names=["doc_id", "toxic", "times", "sizes", "features"])
+
+    rows = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(
+        count, "doc_id long, toxic int, times array<int>, sizes array<int>, features array<int>")
+    return fit_weights(kept, rows.orderBy("doc_id").toArrow())
 
 
 def score_toxicity(documents: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:

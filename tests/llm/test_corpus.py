@@ -128,9 +128,12 @@ def test_words_that_repeat_without_a_break_stay_once(spark, rounds):
     assert row.text.strip() == (text if rounds < 14 else "so it goes on")
 
 
-def test_toxic_sentence_is_found():
-    texts = ["The day was fine. You are a %s person. We left." % ("vile" if i % 2 else "kind") for i in range(200)]  # made up for the test
-    model = toxicity.fit_sentence_model(texts, np.arange(200) % 2)
+SAMPLE = "doc_id long, toxic int, text string"
+
+
+def test_toxic_sentence_is_found(spark):
+    rows = [(i, i % 2, "The day was fine. You are a %s person. We left." % ("vile" if i % 2 else "kind")) for i in range(200)]  # made up for the test
+    model = toxicity.fit_sentence_model(spark.createDataFrame(rows, SAMPLE))
     scorer, text = toxicity.SentenceScorer(model), "A day. He is vile, we know. Fine."
     assert toxicity.noisy_or(scorer(text)) > 0.5 > toxicity.noisy_or(scorer("The day was fine."))
     assert [x["start"] for x in toxicity.offending(scorer, text, 0.5)] == [6]
@@ -138,8 +141,18 @@ def test_toxic_sentence_is_found():
     assert toxicity.noisy_or(scorer("An ordinary sentence. " * 2_000)) < 0.5
 
 
-def test_toxicity_without_labels_of_both_kinds(docs):
-    assert all(r.score < 1e-6 for r in toxicity.score_toxicity(docs, toxicity.fit_sentence_model(["one", None], np.zeros(2))).collect())
+def test_toxicity_learns_from_odd_rows(spark):
+    """Repeated ids, ids with both labels, null ids, labels and texts; the rows are made up for the test."""
+    texts = {i: "A fine day. You %s." % ("rotter" if i % 3 == 0 else "friend") for i in range(90)}
+    docs = spark.createDataFrame([*texts.items(), (3, texts[3]), (None, "You friend."), (200, None), (201, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in texts] + [(3, 0), (None, 1), (200, 0), (201, None)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels)).collect()
+    assert len(rows) == 94 and all((r.score >= 0.5) == (r.doc_id is not None and r.doc_id < 90 and r.doc_id % 3 == 0) for r in rows)
+
+
+def test_toxicity_without_labels_of_both_kinds(spark, docs):
+    model = toxicity.fit_sentence_model(spark.createDataFrame([(1, 0, "one"), (2, 0, None)], SAMPLE))
+    assert all(r.score < 1e-6 for r in toxicity.score_toxicity(docs, model).collect())
 
 
 def test_pages_of_an_empty_table(spark):
