@@ -43,7 +43,8 @@ def filter_orders(view: DataFrame, start=None, end=None, tiers=(), regions=(), c
                   fall_back_to_all: bool = True) -> DataFrame:
     """Filter the order view; an empty list filters nothing.
 
-    ``mode_preset='air/express'`` keeps modes containing 'Air' or 'Express'.
+    ``mode_preset='air/express'`` keeps modes containing 'Air' or 'Express', ``'import'``
+    regions containing 'Import', ``'urgent'`` the priorities High and Urgent.
     Supplier text matches ``supplier_name`` containing it, ASCII case ignored.
     When nothing is kept and ``fall_back_to_all`` is set, the whole view is
     returned instead (an empty selection would leave every chart blank).
@@ -62,6 +63,8 @@ def filter_orders(view: DataFrame, start=None, end=None, tiers=(), regions=(), c
                        | F.col("shipping_mode").contains("Express"))
     elif mode_preset == "import":
         cond = cond & F.col("region").contains("Import")
+    elif mode_preset == "urgent":
+        cond = cond & F.col("priority").isin("High", "Urgent")
     if supplier_text:
         cond = cond & F.lower(F.col("supplier_name")).contains(supplier_text.lower())
     if defects_only:

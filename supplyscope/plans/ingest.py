@@ -314,11 +314,17 @@ GROUP BY s.supplier_id, s.supplier_name"""
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL,
               export_root: str | None = None) -> DataFrame:
     """Run an analyst's SQL text over the five tables (as temporary views named like
-    the tables); with ``export_root`` the result is also exported as CSV and JSON."""
-    t = load(spark, data_dir)
+    the tables); with ``export_root`` the result is also exported as CSV and JSON.
+
+    The views live in a session of their own, with the caller's settings: the caller's views stay."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    t = load(own, data_dir)
     for name in CORE_TABLES:
         getattr(t, name).createOrReplaceTempView(name)
-    result = spark.sql(sql)
+    result = own.sql(sql)
     if export_root:
         _, result = store.export_versioned(result, export_root, "adhoc")
     return result

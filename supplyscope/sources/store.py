@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import CORE_TABLES, read_table, table_path
+from .tables import CORE_TABLES, SCHEMAS, read_table, table_path
 
 
 def run_stamp() -> str:
@@ -45,21 +45,34 @@ def build_store(spark: SparkSession, raw_dir: str, store_dir: str, fmt: str = "p
                 tables=CORE_TABLES) -> DataFrame:
     """Load each raw table with its declared schema and store it whole, replacing
     earlier contents; a missing raw file is skipped. Returns (table_name, rows_loaded)
-    counted from the stored copy, plus a row-count manifest written beside it."""
-    counts = []
+    counted from the stored copy.
+
+    Each run writes new folders and lists them, with their row counts, in a manifest at
+    the end. ``stored_table`` reads what the newest manifest names, so a run that stops
+    halfway leaves the earlier tables in place."""
+    counts, run = [], run_stamp()
     for name in tables:
         if not exists(spark, table_path(raw_dir, name, fmt)):
             continue
         df = read_table(spark, raw_dir, name, fmt)
-        target = stored_path(store_dir, name)
-        df.write.mode("overwrite").parquet(target)
+        target = os.path.join(stored_path(store_dir, name), run)
+        df.write.parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     result = spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
-    write_manifest(result.withColumnRenamed("rows_loaded", "row_count"),
-                   os.path.join(store_dir, "_manifest"))
+    write_manifest(result.withColumnRenamed("rows_loaded", "row_count").withColumn("folder", F.lit(run)),
+                   os.path.join(store_dir, "_manifest", run))
     return result
 
 
+def stored_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """The table as the last finished ``build_store`` that loaded it left it."""
+    runs = spark.read.schema("table_name string, folder string").json(os.path.join(store_dir, "_manifest", "*"))
+    folder = runs.where(F.col("table_name") == name).agg(F.max("folder")).first()[0]
+    if folder is None:
+        raise LookupError(f"{name} was never loaded into {store_dir}")
+    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(stored_path(store_dir, name), folder))
+
+
 def write_manifest(counts: DataFrame, path: str) -> None:
     """Write a small row-count manifest as one JSON document (one record per table)."""
     (counts.withColumn("written_at", F.current_timestamp()).coalesce(1)

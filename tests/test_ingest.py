@@ -1,9 +1,11 @@
 import os
 import tempfile
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
 
+from supplyscope.operators.views import filter_orders
 from supplyscope.plans import ingest as ig
 from supplyscope.sources import store
 
@@ -51,7 +53,7 @@ def test_store_build_is_repeatable(spark, sf0001):
     con = duck(sf0001)
     for name, n in first:
         assert n == con.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
-    assert spark.read.parquet(os.path.join(target, "purchase_orders")).count() == dict(first)["purchase_orders"]
+    assert store.stored_table(spark, target, "purchase_orders").count() == dict(first)["purchase_orders"]
 
 
 def test_store_build_skips_missing_tables(spark):
@@ -90,3 +92,27 @@ def test_filtered_export_files_hold_the_rows(spark, sf0001):
     assert ok, msg
     ig.filtered_export(spark, sf0001, root)
     assert len(os.listdir(os.path.join(root, "filtered_orders"))) == 2
+
+
+def test_a_load_that_stops_halfway_leaves_the_earlier_tables(spark, odd_dir, tmp_path):
+    """The second load breaks off at its manifest, after it has written its tables."""
+    store.build_store(spark, odd_dir, str(tmp_path))
+    before = store.stored_table(spark, str(tmp_path), "suppliers").count()
+    with patch.object(store, "write_manifest", side_effect=OSError), pytest.raises(OSError):
+        store.build_store(spark, odd_dir, str(tmp_path), tables=("suppliers",))
+    assert store.stored_table(spark, str(tmp_path), "suppliers").count() == before > 0
+    assert len(list((tmp_path / "suppliers").iterdir())) == 2
+    store.build_store(spark, odd_dir, str(tmp_path), tables=("products",))
+    assert store.stored_table(spark, str(tmp_path), "suppliers").count() == before
+
+
+def test_adhoc_sql_leaves_the_callers_views(spark, odd_dir):
+    spark.range(3).createOrReplaceTempView("suppliers")
+    assert ig.adhoc_sql(spark, odd_dir, "SELECT supplier_id FROM suppliers").columns == ["supplier_id"]
+    assert spark.table("suppliers").columns == ["id"]
+    spark.catalog.dropTempView("suppliers")
+
+
+def test_urgent_preset(spark):
+    rows = spark.createDataFrame([("Urgent",), ("Standard",), (None,), ("High",)], "priority string")
+    assert {r.priority for r in filter_orders(rows, mode_preset="urgent").collect()} == {"Urgent", "High"}
