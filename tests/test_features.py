@@ -58,6 +58,17 @@ def test_weighted_mean_outlasts_nulls_and_blocks(spark):
     assert all(_close(r.e, e, 1e-9) for r, e in zip(got, expected))
 
 
+def test_busy_days_are_read_in_parts(spark, sf0001, monkeypatch):
+    def history():
+        return sorted(fj.supplier_history_features(spark, sf0001).collect(), key=lambda r: r[:2])
+    expected = history()
+    monkeypatch.setattr(features, "PART", 1)
+    monkeypatch.setattr(features, "EWM_BLOCK", 150)
+    got = history()
+    assert len(got) == len(expected)
+    assert all(a[:2] == b[:2] and all(_close(x, y) for x, y in zip(a[2:], b[2:])) for a, b in zip(got, expected))
+
+
 def test_oof_encoding_matches_brute_force(spark, sf0001):
     df = brute.base_frame(sf0001)
     expected = brute.oof(df, "supplier_id")
