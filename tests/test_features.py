@@ -69,6 +69,12 @@ def test_busy_days_are_read_in_parts(spark, sf0001, monkeypatch):
     assert all(a[:2] == b[:2] and all(_close(x, y) for x, y in zip(a[2:], b[2:])) for a, b in zip(got, expected))
 
 
+def test_encodings_are_joined_without_moving_the_orders(spark, sf0001):
+    plan = fj.delay_feature_matrix(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for key in ("product_id", "sup_category_key", "sup_month_key", "ship_region_key"):
+        assert f"hashpartitioning({key}" not in plan
+
+
 def test_oof_encoding_matches_brute_force(spark, sf0001):
     df = brute.base_frame(sf0001)
     expected = brute.oof(df, "supplier_id")
