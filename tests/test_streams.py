@@ -91,3 +91,24 @@ def test_quality_gate_survives_restart(spark, sf001, feed_files):
     counts = spark.read.parquet(os.path.join(out, "counts")).groupBy("batch_id").agg(F.sum(F.col("good_rows") + F.col("bad_rows")))
     assert_same(counts, "SELECT batch_id, count(*) FROM po_feed GROUP BY 1", sf001)
     assert spark.read.parquet(os.path.join(out, "good")).count() + bad.count() == spark.read.parquet(os.path.join(sf001, "po_feed.parquet")).count()
+
+
+def test_many_small_files_share_a_micro_batch(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf0001, "po_feed.parquet"))
+    feed.repartition(6).write.parquet(str(tmp_path / "po_feed.parquet"))
+    totals = sj.feed_spend_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same(totals, sj.FEED_SPEND_STREAM_SQL, sf0001)
+    assert [d for d in os.listdir(tmp_path / "out" / "totals") if d.startswith("epoch=")] == ["epoch=0"]
+
+
+def test_streams_keep_their_state_on_disk(spark, sf0001, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, in_memory)
+    try:
+        sj.feed_spend_stream(spark, sf0001, str(tmp_path))
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, before)
+    assert "RocksDB" in (tmp_path / "_checkpoint" / "offsets" / "0").read_text()
