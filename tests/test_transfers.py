@@ -58,6 +58,14 @@ def test_many_blocks_come_near_the_best_plan(spark):
     assert _worth(best_transfers(pairs, limits, block=60).collect(), rooms) >= 0.99 * best
 
 
+def test_blocks_are_solved_in_several_tasks(spark):
+    pairs = spark.createDataFrame([(f"A{i}", f"B{i}", 10, 100.0) for i in range(40)], PAIRS)
+    limits = spark.createDataFrame([(f"{side}{i}", 5) for side in "AB" for i in range(40)], LIMITS)
+    plan = best_transfers(pairs, limits, block=5)
+    assert len(plan.inputFiles()) > 1  # each task writes a file
+    assert [r.moved for r in plan.collect()] == [5] * 40
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sf001"])
 def test_plan_over_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
