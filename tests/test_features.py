@@ -1,12 +1,15 @@
 import math
+import time
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from supplyscope.operators import encoding as enc
 from supplyscope.operators import evaluation as ev
 from supplyscope.operators import features
 from supplyscope.plans import features_jobs as fj
+from supplyscope.sources.store import SHUFFLE_CLEANUP, kept_rows
 
 from . import brute
 from .compare import assert_matches_sql
@@ -83,6 +86,28 @@ def test_oof_encoding_matches_brute_force(spark, sf0001):
         assert _close(got[(df.at[idx, "po_id"], int(df.at[idx, "quantity"]))], v)
 
 
+def test_counts_of_several_keys_come_from_one_reading(spark):
+    rows = spark.createDataFrame([("a", "x", 0, 1, "train"), ("a", None, 1, 0, "train"), ("b", "x", 1, 1, "train"), ("a", "x", 0, 1, "train"), ("b", "x", None, 1, "test")],
+                                 "k string, other string, fold int, is_late int, split string")
+    counts = enc.fold_counts(rows, ["k", "other"])
+    got = {(r._kind, r._key): (r._kc, r._ks, {f: tuple(v) for f, v in r._folds.items()}) for r in counts.collect()}
+    assert got == {("k", "a"): (3, 2, {0: (2, 2), 1: (1, 0)}), ("k", "b"): (1, 1, {1: (1, 1)}),
+                   ("other", "x"): (3, 3, {0: (2, 2), 1: (1, 1)}), ("other", None): (1, 0, {1: (1, 0)})}
+
+
+def test_kept_rows_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    kept = kept_rows(spark.range(1000).repartition(3).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):  # they are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert kept.agg(F.sum("count")).first()[0] == 1000
+
+
 def test_oof_values_in_unit_interval(spark, odd_dir):
     rows = fj.oof_target_encoding(spark, odd_dir).collect()
     assert rows and all(0.0 <= r.supplier_id_te <= 1.0 for r in rows)
